@@ -97,3 +97,62 @@ __all__ = [
     "split_train_test",
 ]
 
+
+
+
+# Common table expressions of the reference SQL (DuckDB, raw tables as views):
+# documents and valid label vectors numbered by position, and their matches.
+_ALIGNED_CTES = """
+lines AS (
+    SELECT DISTINCT line_id, batch, line_no, value FROM review_lines
+    WHERE value IS DISTINCT FROM 'content'
+), docs AS (
+    SELECT line_id, batch,
+           row_number() OVER (PARTITION BY batch ORDER BY line_no, line_id) - 1 AS doc_no
+    FROM lines
+), numbered AS (
+    SELECT batch,
+           row_number() OVER (PARTITION BY batch ORDER BY line_no, line_id) - 1 AS doc_no,
+           regexp_replace(coalesce(value, ''), ';+$', '') AS stripped
+    FROM label_lines
+), labels AS (
+    SELECT batch, doc_no, CAST(string_split(stripped, ';') AS INTEGER[]) AS labels
+    FROM numbered
+    WHERE stripped <> '' AND regexp_full_match(stripped, '[0-9]+(;[0-9]+)*')
+), aligned AS (
+    SELECT d.line_id, d.batch, CAST(d.doc_no AS BIGINT) AS doc_no, l.labels
+    FROM docs d JOIN labels l ON d.batch = l.batch AND d.doc_no = l.doc_no
+), examples AS (
+    SELECT line_id, aspect_id,
+           coalesce(['speed', 'quality', 'price', 'gift', 'service', 'pack'][aspect_id + 1],
+                    'aspect_' || aspect_id) AS aspect,
+           CAST(value AS DOUBLE) AS label
+    FROM (
+        SELECT line_id, CAST(generate_subscripts(labels, 1) - 1 AS INTEGER) AS aspect_id,
+               unnest(labels) AS value
+        FROM aligned
+    )
+)
+"""
+
+# Reference SQL for the matched label vectors of each document.
+ALIGN_REVIEWS_LABELS_SQL = "WITH" + _ALIGNED_CTES + "SELECT line_id, batch, doc_no, labels FROM aligned"
+
+# Reference SQL for the per-aspect examples.
+ASPECT_EXAMPLES_SQL = "WITH" + _ALIGNED_CTES + "SELECT line_id, aspect_id, aspect, label FROM examples"
+
+# Reference SQL for the example counts per aspect.
+ASPECT_LABEL_COUNTS_SQL = "WITH" + _ALIGNED_CTES + """
+SELECT aspect, count(*) AS examples,
+       count(*) FILTER (WHERE label = 1.0) AS positives,
+       count(*) FILTER (WHERE label = 0.0) AS negatives
+FROM examples GROUP BY aspect
+"""
+
+# Reference SQL for the train/test side of every example.
+SPLIT_TRAIN_TEST_SQL = "WITH" + _ALIGNED_CTES + """
+SELECT line_id, aspect, label,
+       CASE WHEN ('0x' || substr(md5('100500:' || CAST(line_id AS VARCHAR)), 1, 8))::UBIGINT % 100 < 60
+            THEN 'train' ELSE 'test' END AS side
+FROM examples
+"""

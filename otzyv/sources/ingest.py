@@ -51,7 +51,7 @@ def ingest_review_lines(lines: DataFrame) -> DataFrame:
 
 def label_fields(value: F.Column) -> F.Column:
     """A label line without its trailing ';' characters."""
-    return F.regexp_replace(F.coalesce(value, F.lit("")), ";+$", "")
+    return F.regexp_replace(F.coalesce(value, F.lit("")), r";+\z", "")
 
 
 def label_line_is_valid(value: F.Column) -> F.Column:
