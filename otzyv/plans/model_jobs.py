@@ -11,18 +11,28 @@ from otzyv.plans import inputs
 from otzyv.plans.storage import materialize, run_folder, write_table
 
 
+# L-BFGS settings of the end-to-end classifier: 100 iterations, tolerance 1e-6.
+CLASSIFIER_MAX_ITER = 100
+CLASSIFIER_TOL = 1e-6
+
+
+def word_vector_shards(spark: SparkSession) -> int:
+    """Word2Vec training shards: one per default task slot, so training is not one task."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def fit_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit 50-dimensional skip-gram vectors on the classifier tokens and store them."""
     out = out_dir or run_folder(spark, "word_vectors")
     docs = materialize(inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens"))
-    model = features.fit_word_vectors(docs)
+    model = features.fit_word_vectors(docs, num_partitions=word_vector_shards(spark))
     return write_table(features.word_vectors(model), f"{out}/vectors")
 
 
 def embed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fitted word vector of every document."""
     docs = materialize(inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens"))
-    model = features.fit_word_vectors(docs)
+    model = features.fit_word_vectors(docs, num_partitions=word_vector_shards(spark))
     return features.embed_with_model(model, docs)
 
 
@@ -104,10 +114,12 @@ def classify(
     token_docs = materialize(
         tokens.prepare_tokens(docs.select("line_id", "text"), inputs.lexicon(spark, data_dir))
     )
-    model = features.fit_word_vectors(token_docs)
+    model = features.fit_word_vectors(token_docs, num_partitions=word_vector_shards(spark))
     feats = materialize(features.embed_with_model(model, token_docs))
     examples = materialize(_sided_examples(spark, data_dir, docs).join(feats, "line_id", "inner"))
-    fitted = models.fit_aspect_models(examples.where(F.col("side") == "train"))
+    fitted = models.fit_aspect_models(
+        examples.where(F.col("side") == "train"), max_iter=CLASSIFIER_MAX_ITER, tol=CLASSIFIER_TOL
+    )
     predictions = models.predict_aspects(examples.where(F.col("side") == "test"), fitted)
     scored = predictions.select("aspect", F.col(score).alias("score"), "label")
     confusion = materialize(evaluation.confusion_by_threshold(scored))
