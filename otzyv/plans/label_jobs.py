@@ -156,3 +156,25 @@ SELECT line_id, aspect, label,
             THEN 'train' ELSE 'test' END AS side
 FROM examples
 """
+
+# Reference SQL for the per-file coverage of documents by label lines.
+LABEL_COVERAGE_REPORT_SQL = "WITH" + _ALIGNED_CTES + """
+, lab AS (
+    SELECT batch, doc_no,
+           stripped <> '' AND regexp_full_match(stripped, '[0-9]+(;[0-9]+)*') AS valid
+    FROM numbered
+), both_sides AS (
+    SELECT coalesce(d.batch, l.batch) AS batch,
+           d.doc_no IS NOT NULL AS is_doc,
+           l.doc_no IS NOT NULL AS is_label,
+           coalesce(l.valid, false) AS valid
+    FROM docs d FULL OUTER JOIN lab l ON d.batch = l.batch AND d.doc_no = l.doc_no
+)
+SELECT batch,
+       count(*) FILTER (WHERE is_doc) AS documents,
+       count(*) FILTER (WHERE is_label) AS label_lines,
+       count(*) FILTER (WHERE is_label AND valid) AS valid_labels,
+       count(*) FILTER (WHERE is_doc AND valid) AS matched,
+       count(*) FILTER (WHERE is_label AND NOT is_doc) AS surplus_labels
+FROM both_sides GROUP BY batch
+"""
