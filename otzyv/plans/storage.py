@@ -8,6 +8,7 @@ delete anything they did not create.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,12 @@ def shared_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and sc.master.startswith("local"):
+        # A local session has one machine, so a fresh local folder is shared
+        # by all its tasks; clusters must name shared storage themselves.
+        root = tempfile.mkdtemp(prefix="otzyv-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
     return root.rstrip("/")
