@@ -107,7 +107,7 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id")
     """``docs`` with each row as often as the mix takes it, whole; all columns stay.
 
     A document at a cut is kept whole if at least half of it fits. Rows with
-    equal ids count as one document; rows with a null id are left out.
+    equal ids, or with none, count as one document.
     """
     copies = (
         mixed.where("size > 0")
@@ -115,7 +115,7 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id")
         .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
         .where("_copies > 0")
     )
-    joined = docs.join(copies, F.col(id_col) == F.col("_id")).withColumn(
+    joined = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id"))).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
     )
     return joined.select(*(docs[c] for c in docs.columns))

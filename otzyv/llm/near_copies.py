@@ -35,8 +35,10 @@ def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL, max_hashe
     """(bands, rows): the most selective banding that reaches ``recall`` with at most ``max_hashes`` hashes."""
     best = None
     for rows in range(1, max_hashes + 1):
-        share = threshold**rows
-        bands = 1 if share >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - share))
+        share = threshold**rows  # of pairs at the threshold that agree on one band
+        if not share:
+            break
+        bands = 1 if share >= 1 else math.ceil(math.log1p(-recall) / math.log1p(-share))
         if bands * rows <= max_hashes:
             best = bands, rows
     if best is None:
@@ -159,7 +161,8 @@ def similar_documents(
     equal texts included. ``class_id`` is the smallest id that links lead to.
     Texts of fewer than ``n`` words are one n-gram. Null, empty and blank texts
     link to nothing. Repeated rows are copies of each other; an empty table gives
-    no rows. Ids must be whole numbers and not null. Other columns are not read.
+    no rows. Ids must be whole numbers; rows without one link to nothing and have
+    no class. Other columns are not read.
     """
     bands, rows = choose_bands(threshold, recall)
     read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -176,7 +179,7 @@ def similar_documents(
 
     signed = materialize(map_columns(read, signatures, "doc_id long, digest binary, size int, keys array<long>"))
     classes = materialize(
-        signed.where("size > 0")
+        signed.where("size > 0 and doc_id is not null")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("class"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("keys").alias("keys"))
     )
@@ -222,15 +225,17 @@ def similar_documents(
     described = classes.select("digest", "class", "copies").join(links.drop("node"), "class", "left")
     return signed.select("doc_id", "digest").join(described, "digest", "left").select(
         "doc_id",
-        F.coalesce("root", "class", "doc_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "class", "doc_id")).alias("class_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1)
+        .otherwise(0)
+        .alias("n_links"),
     )
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents that have a near copy of smaller class id; all columns stay.
 
-    Rows with equal ids count as one document and stay together.
+    Rows with equal ids count as one document and stay together; rows without an id stay.
     """
     extra = similar_documents(docs, id_col=id_col, **options).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy"))
     return docs.join(extra, F.col(id_col) == F.col("_copy"), "left_anti")

@@ -110,8 +110,8 @@ def search(
     its whole text. Ties go to the smaller id. Null and empty texts match
     nothing, so such queries have no rows, and a query may have fewer than k.
     Repeated documents are ranked each; repeated query ids must have equal texts
-    and count once. Ids must be whole numbers and not null. Empty tables give no
-    rows. Other columns are not read.
+    and count once. Ids must be whole numbers; rows without one are neither asked
+    nor found, though their words count. Empty tables give no rows. Other columns are not read.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     queries = queries.select(F.col(id_col).cast("long").alias("query_id"), F.col(text_col).alias("text"))
@@ -142,7 +142,7 @@ def search(
 
     weight = F.log(1 + (F.lit(rows) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighted = materialize(
-        map_columns(queries, query_terms, "query_id long, terms array<long>")
+        map_columns(queries.where("query_id is not null"), query_terms, "query_id long, terms array<long>")
         .select("query_id", F.explode("terms").alias("term"))
         .distinct()
         .join(counted, "term")
@@ -159,7 +159,7 @@ def search(
     def each(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    dealt = docs.select("*", one("doc_id", shards).alias("shard"), each(blocks).alias("block"))
+    dealt = docs.where("doc_id is not null").select("*", one("doc_id", shards).alias("shard"), each(blocks).alias("block"))
     asked = weighted.select("*", one("query_id", blocks).alias("block"), each(shards).alias("shard"))
 
     def run(held, wanted):

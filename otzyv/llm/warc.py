@@ -34,19 +34,23 @@ ARCHIVE_BYTES = 1 << 30
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record_id(page_id: int) -> str:
-    """A record URI that carries the page id: a version 8 UUID with the id in its outer halves."""
+def record_id(page_id: int | None) -> str:
+    """A record URI that carries the page id: a version 8 UUID with the id in its outer halves; random without an id."""
+    if page_id is None:
+        return uuid.uuid4().urn
     bits = page_id & (1 << 64) - 1
     return uuid.UUID(int=(bits >> 32) << 96 | 8 << 76 | 2 << 62 | bits & 0xFFFFFFFF).urn
 
 
-def page_of(urn: str) -> int:
+def page_of(urn: str) -> int | None:
     """The page id in a record URI."""
     value = uuid.UUID(urn).int
+    if uuid.UUID(urn).version != 8:
+        return None
     return struct.unpack(">q", struct.pack(">Q", (value >> 96) << 32 | value & 0xFFFFFFFF))[0]
 
 
-def make_record(page_id: int, url: str | None, payload: bytes, first_page: int | None, date: str) -> bytes:
+def make_record(page_id: int | None, url: str | None, payload: bytes, first_page: int | None, date: str) -> bytes:
     """One record; ``first_page`` names the page that holds the same payload, if another does."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if first_page is not None else http + payload
@@ -91,7 +95,7 @@ def write_archives(
     The payload is the HTML in UTF-8, empty for null. Of equal payloads of at
     least LEAST_SHARED_BYTES the row with the smallest page id is the response
     and rows with other ids revisit it. An empty table gives no archives. Page
-    ids must be whole numbers and not null. Other columns are not read. Archives
+    ids must be whole numbers; rows without one are always responses. Other columns are not read. Archives
     go to ``folder``, by default a new one in the shared folder. A task that is
     run again writes new files, and only those named in the result count.
     """
