@@ -1,29 +1,10 @@
-"""Join helpers: size-checked broadcasting and token replacement by lookup table."""
+"""Token replacement by lookup table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped to every task. Beyond it the
-# join falls back to a shuffle join (with AQE's skew handling).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving that ``df`` is small enough.
-
-    The proof is a bounded count, so it costs one pass over at most
-    ``max_rows + 1`` rows; callers should pass a cheap or materialised table.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def replace_tokens(
     docs: DataFrame,
     mapping: DataFrame,
@@ -31,21 +12,17 @@ def replace_tokens(
     tokens_col: str = "tokens",
     key_col: str = "key",
     value_col: str = "value",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Replace every token found in ``mapping`` (unique on ``key_col``) by its value.
 
     Tokens keep their positions; unknown tokens pass through and empty lists
     stay empty. Other scalar columns of ``docs`` are carried along. Documents
-    are hash-partitioned on ``id_col`` once; when the lookup table is small
-    enough to broadcast, exploding, joining and regrouping then all run in
+    are hash-partitioned on ``id_col`` once; when Spark finds the lookup table
+    small enough to broadcast, exploding, joining and regrouping then all run in
     that partitioning without another shuffle.
     """
     others = [c for c in docs.columns if c != tokens_col]
-    lookup = broadcast_if_small(
-        mapping.select(F.col(key_col).alias("_key"), F.col(value_col).alias("_value")),
-        max_broadcast_rows,
-    )
+    lookup = mapping.select(F.col(key_col).alias("_key"), F.col(value_col).alias("_value"))
     exploded = docs.repartition(id_col).select(
         *others, F.posexplode_outer(tokens_col).alias("_pos", "_tok")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from otzyv.operators import evaluation, features, labels, models, tokens
-from otzyv.operators.joins import broadcast_if_small
 from otzyv.plans import inputs
 from otzyv.plans.storage import materialize, run_folder, write_table
 
@@ -14,25 +13,23 @@ from otzyv.plans.storage import materialize, run_folder, write_table
 # L-BFGS settings of the end-to-end classifier: 100 iterations, tolerance 1e-6.
 CLASSIFIER_MAX_ITER = 100
 CLASSIFIER_TOL = 1e-6
-
-
-def word_vector_shards(spark: SparkSession) -> int:
-    """Word2Vec training shards: one per default task slot, so training is not one task."""
-    return max(1, spark.sparkContext.defaultParallelism)
+# Word2Vec training shards. Fixed, so that vectors do not depend on the cluster;
+# more shards train faster but average more.
+TRAINING_SHARDS = 8
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit 50-dimensional skip-gram vectors on the classifier tokens and store them."""
     out = out_dir or run_folder(spark, "word_vectors")
     docs = materialize(inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens"))
-    model = features.fit_word_vectors(docs, num_partitions=word_vector_shards(spark))
+    model = features.fit_word_vectors(docs, num_partitions=TRAINING_SHARDS)
     return write_table(features.word_vectors(model), f"{out}/vectors")
 
 
 def embed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fitted word vector of every document."""
     docs = materialize(inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens"))
-    model = features.fit_word_vectors(docs, num_partitions=word_vector_shards(spark))
+    model = features.fit_word_vectors(docs, num_partitions=TRAINING_SHARDS)
     return features.embed_with_model(model, docs)
 
 
@@ -83,7 +80,7 @@ def predict_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every test-side example with its aspect's stand-in linear model."""
     examples = materialize(_featured_examples(spark, data_dir))
     test = examples.where(F.col("side") == "test")
-    fixed = broadcast_if_small(materialize(stand_in_models(examples)), 100_000)
+    fixed = F.broadcast(stand_in_models(examples))  # one row per aspect
     joined = test.join(fixed, "aspect", "inner")
     margin = models.dot(F.col("features"), F.col("coefficients")) + F.col("intercept")
     probability = 1.0 / (1.0 + F.exp(-margin))
@@ -114,7 +111,7 @@ def classify(
     token_docs = materialize(
         tokens.prepare_tokens(docs.select("line_id", "text"), inputs.lexicon(spark, data_dir))
     )
-    model = features.fit_word_vectors(token_docs, num_partitions=word_vector_shards(spark))
+    model = features.fit_word_vectors(token_docs, num_partitions=TRAINING_SHARDS)
     feats = materialize(features.embed_with_model(model, token_docs))
     examples = materialize(_sided_examples(spark, data_dir, docs).join(feats, "line_id", "inner"))
     fitted = models.fit_aspect_models(
@@ -153,3 +150,39 @@ def clean_then_classify(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or run_folder(spark, "clean_then_classify")
     corpus = normalize_reviews(spark, data_dir, f"{out}/normalized")
     return classify(spark, data_dir, corpus, "score", f"{out}/classifier")
+
+
+def score_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the documents that have no labels yet with a stored classifier.
+
+    Word vectors and one model per aspect are fitted on the labelled documents
+    and stored; all other documents are then scored from the stored tables.
+    """
+    out = out_dir or run_folder(spark, "new_review_scores")
+    docs = inputs.documents(spark, data_dir)
+    token_docs = materialize(tokens.prepare_tokens(docs.select("line_id", "text"), inputs.lexicon(spark, data_dir)))
+    aligned = materialize(labels.align_reviews_labels(docs, inputs.labels(spark, data_dir)))
+    seen = token_docs.join(aligned, "line_id", "left_semi")
+    vectors, fitted = store_classifier(seen, aligned, out)
+    scores = score_documents(token_docs.join(aligned, "line_id", "left_anti"), vectors, fitted)
+    return write_table(scores, f"{out}/scores")
+
+
+def store_classifier(token_docs: DataFrame, aligned: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Fit word vectors and aspect models on labelled documents; both tables as stored under ``out``."""
+    model = features.fit_word_vectors(token_docs, num_partitions=TRAINING_SHARDS)
+    vectors = write_table(features.word_vectors(model), f"{out}/vectors")
+    feats = features.mean_token_vectors(token_docs, vectors, features.VECTOR_SIZE)
+    examples = labels.split_train_test(labels.aspect_examples(aligned)).where(F.col("side") == "train")
+    train = materialize(examples.join(feats, "line_id"))
+    fitted = models.fit_aspect_models(train, max_iter=CLASSIFIER_MAX_ITER, tol=CLASSIFIER_TOL)
+    return vectors, write_table(fitted, f"{out}/models")
+
+
+def score_documents(token_docs: DataFrame, vectors: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Probability and 0/1 prediction of every stored aspect model for every document."""
+    feats = features.mean_token_vectors(token_docs, vectors, features.VECTOR_SIZE)
+    aspects = F.array(*(F.lit(row["aspect"]) for row in fitted.select("aspect").collect()))  # a handful
+    examples = feats.select("*", F.explode(aspects).alias("aspect"), F.lit(None).cast("double").alias("label"))
+    scored = models.predict_aspects(examples, fitted)
+    return scored.select("line_id", "aspect", "probability", F.col("score").alias("prediction"))

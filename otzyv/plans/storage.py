@@ -23,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
-    if not root and sc.master.startswith("local"):
+    if not root and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         # A local session has one machine, so a fresh local folder is shared
         # by all its tasks; clusters must name shared storage themselves.
         root = tempfile.mkdtemp(prefix="otzyv-")
