@@ -75,7 +75,7 @@ def ingest_label_matrix(label_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-document label vectors by line position, plus the quarantined lines.
 
     Returns ``(labels, quarantine)``: ``labels`` has ``batch, doc_no, labels``
-    and ``quarantine`` has ``batch, line_no, value``.
+    and ``quarantine`` has ``line_id, batch, line_no, value``.
     """
     numbered = number_label_lines(label_lines)
     labels = numbered.where("valid").select(
@@ -85,7 +85,7 @@ def ingest_label_matrix(label_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             "labels"
         ),
     )
-    quarantine = numbered.where(~F.col("valid")).select("batch", "line_no", "value")
+    quarantine = numbered.where(~F.col("valid")).select("line_id", "batch", "line_no", "value")
     return labels, quarantine
 
 
