@@ -13,14 +13,15 @@ from otzyv.functions.hashing import SPLIT_SEED, TRAIN_PERCENT, train_side
 ASPECTS = ("speed", "quality", "price", "gift", "service", "pack")
 
 
-def align_reviews_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def align_reviews_labels(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Inner join of documents and valid label rows on (batch, doc_no).
 
-    Surplus rows on either side drop out; lengths are not checked.
+    Surplus rows on either side drop out; lengths are not checked. The columns
+    ``carry`` of the documents are kept.
     """
-    return docs.select("line_id", "batch", "doc_no").join(
+    return docs.select("line_id", "batch", "doc_no", *carry).join(
         labels.select("batch", "doc_no", "labels"), ["batch", "doc_no"], "inner"
-    ).select("line_id", "batch", "doc_no", "labels")
+    ).select("line_id", "batch", "doc_no", "labels", *carry)
 
 
 def aspect_name(aspect_id: F.Column, names: Sequence[str] = ASPECTS) -> F.Column:
@@ -31,14 +32,17 @@ def aspect_name(aspect_id: F.Column, names: Sequence[str] = ASPECTS) -> F.Column
     )
 
 
-def aspect_examples(aligned: DataFrame, names: Sequence[str] = ASPECTS) -> DataFrame:
-    """One example per matched document and label position."""
-    exploded = aligned.select("line_id", F.posexplode("labels").alias("aspect_id", "value"))
+def aspect_examples(
+    aligned: DataFrame, names: Sequence[str] = ASPECTS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One example per matched document and label position, with the columns ``carry``."""
+    exploded = aligned.select("line_id", *carry, F.posexplode("labels").alias("aspect_id", "value"))
     return exploded.select(
         "line_id",
         F.col("aspect_id").cast("int").alias("aspect_id"),
         aspect_name(F.col("aspect_id"), names).alias("aspect"),
         F.col("value").cast("double").alias("label"),
+        *carry,
     )
 
 
@@ -81,14 +85,41 @@ def label_coverage_report(docs: DataFrame, numbered_labels: DataFrame) -> DataFr
     )
 
 
-def aspect_rates_by_shop(examples: DataFrame, docs: DataFrame) -> DataFrame:
+def aspect_rates_by_shop(examples: DataFrame) -> DataFrame:
     """Per shop and aspect: examples, positives and the positive share."""
-    joined = examples.join(docs.select("line_id", "shop_id"), "line_id", "inner")
     return (
-        joined.groupBy("shop_id", "aspect")
+        examples.groupBy("shop_id", "aspect")
         .agg(
             F.count(F.lit(1)).alias("examples"),
             F.count(F.when(F.col("label") == 1.0, 1)).alias("positives"),
         )
         .withColumn("positive_rate", F.col("positives") / F.col("examples"))
     )
+
+
+def aspect_words(examples: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """Per aspect and token: in which shares of the positive and negative examples it occurs.
+
+    ``examples`` has ``aspect, label`` and the document's tokens; other labels than 0
+    and 1 are left out. A share without examples is 0.
+    """
+    judged = examples.where(F.col("label").isin(0.0, 1.0))
+    positive = F.count(F.when(F.col("label") == 1.0, 1))
+    negative = F.count(F.when(F.col("label") == 0.0, 1))
+    totals = judged.groupBy("aspect").agg(positive.alias("_pos"), negative.alias("_neg"))
+    held = judged.select("aspect", "label", F.explode(F.array_distinct(tokens_col)).alias("token"))
+    counts = held.groupBy("aspect", "token").agg(
+        positive.alias("pos_documents"), negative.alias("neg_documents")
+    )
+
+    def share(part: str, whole: str) -> F.Column:
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
+
+    # One row per aspect, as many as a label line has fields.
+    return counts.join(F.broadcast(totals), "aspect").select(
+        "aspect",
+        "token",
+        "pos_documents",
+        "neg_documents",
+        (share("pos_documents", "_pos") - share("neg_documents", "_neg")).alias("difference"),
+    )

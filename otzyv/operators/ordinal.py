@@ -57,3 +57,23 @@ def with_ordinal(
         name,
         (F.row_number().over(inside) - 1 + F.col("_block_offset")).cast("long"),
     ).drop(blk, "_block_offset")
+
+
+def number_pieces(
+    rows: DataFrame, group_cols: Sequence[str], piece_cols: Sequence[str], id_col: str, name: str
+) -> DataFrame:
+    """Add ``name``: the 0-based, gap-free number of each row within its group.
+
+    Rows come in pieces, such as the splits of a file or the partitions of a
+    sorted table. ``piece_cols`` order the pieces of a group, and ``id_col`` must
+    be consecutive within each piece, as ``monotonically_increasing_id`` is. Only
+    one count per piece is shuffled. ``rows`` is read twice, so it must be stored.
+    """
+    keys = [*group_cols, *piece_cols]
+    pieces = rows.groupBy(*keys).agg(F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*group_cols).orderBy(*piece_cols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        *keys, (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift")
+    )
+    numbered = rows.join(offsets, keys, "inner")
+    return numbered.withColumn(name, F.col(id_col) + F.col("_shift")).drop("_shift")

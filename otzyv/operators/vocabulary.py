@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,14 +30,22 @@ def review_vocabulary(docs: DataFrame, id_col: str = "line_id", tokens_col: str
     )
 
 
+def _token_counts_by_shop(docs: DataFrame, tokens_col: str) -> DataFrame:
+    """Occurrences ``_n`` per shop and token; a shop without tokens has one null token, 0 times.
+
+    Counting before a join on the token keeps frequent words from piling up in one task.
+    """
+    exploded = docs.select("shop_id", F.explode_outer(tokens_col).alias("_tok"))
+    return exploded.groupBy("shop_id", "_tok").agg(F.count("_tok").alias("_n"))
+
+
 def lexicon_coverage_by_shop(docs: DataFrame, lexicon: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Per shop: token occurrences and how many equal a lexicon form."""
     forms = lexicon.select(F.col("form").alias("_tok"), F.lit(True).alias("_known")).distinct()
-    exploded = docs.select("shop_id", F.explode_outer(tokens_col).alias("_tok"))
-    joined = exploded.join(forms, "_tok", "left")
+    joined = _token_counts_by_shop(docs, tokens_col).join(forms, "_tok", "left")
     return joined.groupBy("shop_id").agg(
-        F.count("_tok").alias("tokens"),
-        F.count(F.when(F.col("_known"), 1)).alias("covered"),
+        F.sum("_n").alias("tokens"),
+        F.sum(F.when(F.col("_known"), F.col("_n")).otherwise(0)).alias("covered"),
     )
 
 
@@ -50,13 +58,12 @@ def correction_counts_by_shop(docs: DataFrame, corrections: DataFrame, tokens_co
     status = corrections.select(
         F.col("token").alias("_tok"), F.col("correction").isNotNull().alias("_fixed")
     )
-    exploded = docs.select("shop_id", F.explode_outer(tokens_col).alias("_tok"))
-    joined = exploded.join(status, "_tok", "left")
+    joined = _token_counts_by_shop(docs, tokens_col).join(status, "_tok", "left")
     return joined.groupBy("shop_id").agg(
-        F.count("_tok").alias("n_tokens"),
-        F.count(F.when(F.col("_tok").isNotNull() & F.col("_fixed").isNull(), 1)).alias("n_known"),
-        F.count(F.when(F.col("_fixed"), 1)).alias("n_corrected"),
-        F.count(F.when(~F.col("_fixed"), 1)).alias("n_unresolved"),
+        F.sum("_n").alias("n_tokens"),
+        F.sum(F.when(F.col("_fixed").isNull(), F.col("_n")).otherwise(0)).alias("n_known"),
+        F.sum(F.when(F.col("_fixed"), F.col("_n")).otherwise(0)).alias("n_corrected"),
+        F.sum(F.when(~F.col("_fixed"), F.col("_n")).otherwise(0)).alias("n_unresolved"),
     )
 
 
@@ -114,3 +121,25 @@ def merge_dictionaries(sources: Sequence[tuple[str, DataFrame]]) -> DataFrame:
         stacked = part if stacked is None else stacked.unionByName(part)
     best = stacked.groupBy("word").agg(F.max_by(F.struct("freq", "origin"), "_priority").alias("_b"))
     return best.select("word", F.col("_b.freq").alias("freq"), F.col("_b.origin").alias("origin"))
+
+
+def extend_lexicon(lexicon: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lexicon and, for forms it lacks, the lemmas that dictionary pages name.
+
+    ``pairs`` has ``form, lemma, pages``. Its words are put in lower case, empty ones
+    dropped, and a form's lemmas ranked by falling pages, then by lemma. Lexicon rows
+    stay as they are; ``origin`` tells 'lexicon' from 'pages'. Extending the result
+    again with the same pairs adds nothing.
+    """
+    known = lexicon.select("form", "lemma", "rank").distinct()
+    lowered = (
+        pairs.select(F.lower("form").alias("form"), F.lower("lemma").alias("lemma"), "pages")
+        .where((F.col("form") != "") & (F.col("lemma") != ""))
+        .groupBy("form", "lemma")
+        .agg(F.sum("pages").alias("pages"))
+    )
+    order = Window.partitionBy("form").orderBy(F.desc("pages"), "lemma")
+    added = lowered.join(known.select("form"), "form", "left_anti").select(
+        "form", "lemma", (F.row_number().over(order) - 1).alias("rank"), F.lit("pages").alias("origin")
+    )
+    return known.withColumn("origin", F.lit("lexicon")).unionByName(added)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from otzyv.operators import spelling, tokens
+from otzyv.operators.labels import align_reviews_labels, aspect_examples
 from otzyv.sources import ingest
 from otzyv.sources.tables import read_table
 
@@ -65,9 +66,7 @@ def unknown(spark: SparkSession, data_dir: str):
 
 def scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled examples scored by (text length in code points mod 11) / 10."""
-    from otzyv.operators.labels import align_reviews_labels, aspect_examples
-
-    docs = documents(spark, data_dir)
-    examples = aspect_examples(align_reviews_labels(docs, labels(spark, data_dir)))
-    lengths = docs.select("line_id", (F.pmod(F.length("text"), F.lit(11)) / 10.0).alias("score"))
-    return examples.join(lengths, "line_id", "inner").select("aspect", "score", "label")
+    length = F.pmod(F.length("text"), F.lit(11)) / 10.0
+    docs = documents(spark, data_dir).withColumn("score", length)
+    aligned = align_reviews_labels(docs, labels(spark, data_dir), ["score"])
+    return aspect_examples(aligned, carry=["score"]).select("aspect", "score", "label")

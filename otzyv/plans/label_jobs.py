@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from otzyv.operators import evaluation, labels
+from otzyv.operators import evaluation, labels, tokens
 from otzyv.plans import inputs
 from otzyv.plans.storage import materialize, run_folder, write_table
 from otzyv.sources import ingest
@@ -41,9 +41,18 @@ def label_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aspect_rates_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of labelled reviews marked positive per shop and aspect."""
-    docs = inputs.documents(spark, data_dir)
-    examples = labels.aspect_examples(labels.align_reviews_labels(docs, inputs.labels(spark, data_dir)))
-    return labels.aspect_rates_by_shop(examples, docs)
+    carry = ["shop_id"]
+    aligned = labels.align_reviews_labels(inputs.documents(spark, data_dir), inputs.labels(spark, data_dir), carry)
+    return labels.aspect_rates_by_shop(labels.aspect_examples(aligned, carry=carry))
+
+
+def aspect_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemmas that positively and negatively labelled reviews hold, with both shares' difference."""
+    aligned = labels.align_reviews_labels(
+        inputs.documents(spark, data_dir), inputs.labels(spark, data_dir), ["text"]
+    )
+    prepared = tokens.prepare_tokens(aligned.select("line_id", "labels", "text"), inputs.lexicon(spark, data_dir))
+    return labels.aspect_words(labels.aspect_examples(materialize(prepared), carry=["tokens"]))
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,29 +86,6 @@ def evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(report, f"{out}/report")
 
 
-def score_examples(examples: DataFrame, scores: DataFrame) -> DataFrame:
-    """Attach a score per document to its examples (helper for custom scorers)."""
-    return examples.join(scores, "line_id", "inner").select("aspect", "score", "label")
-
-
-__all__ = [
-    "align_reviews_labels",
-    "aspect_examples",
-    "aspect_label_counts",
-    "aspect_rates_by_shop",
-    "confusion_by_threshold",
-    "curve_areas",
-    "evaluation_report",
-    "label_coverage_report",
-    "pr_curve",
-    "roc_curve",
-    "score_examples",
-    "split_train_test",
-]
-
-
-
-
 # Common table expressions of the reference SQL (DuckDB, raw tables as views):
 # documents and valid label vectors numbered by position, and their matches.
 _ALIGNED_CTES = """

@@ -159,15 +159,34 @@ def score_new_reviews(spark: SparkSession, data_dir: str, out_dir: str | None =
     and stored; all other documents are then scored from the stored tables.
     """
     out = out_dir or run_folder(spark, "new_review_scores")
+    return _score_unlabelled(*_tokens_and_labels(spark, data_dir), out)
+
+
+def _tokens_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Classifier tokens of every document, with shop and time, and the matched label vectors."""
     docs = inputs.documents(spark, data_dir)
-    token_docs = materialize(tokens.prepare_tokens(docs.select("line_id", "text"), inputs.lexicon(spark, data_dir)))
-    aligned = materialize(labels.align_reviews_labels(docs, inputs.labels(spark, data_dir)))
+    texts = docs.select("line_id", "shop_id", "posted_at", "text")
+    token_docs = materialize(tokens.prepare_tokens(texts, inputs.lexicon(spark, data_dir)))
+    return token_docs, materialize(labels.align_reviews_labels(docs, inputs.labels(spark, data_dir)))
+
+
+def _score_unlabelled(token_docs: DataFrame, aligned: DataFrame, out: str) -> DataFrame:
     seen = token_docs.join(aligned, "line_id", "left_semi")
     vectors, fitted = store_classifier(seen, aligned, out)
     scores = score_documents(token_docs.join(aligned, "line_id", "left_anti"), vectors, fitted)
     return write_table(scores, f"{out}/scores")
 
 
+def track_shop_aspects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per shop, month and aspect: positive reviews by label or, for reviews without labels, by prediction."""
+    out = out_dir or run_folder(spark, "shop_aspects")
+    token_docs, aligned = _tokens_and_labels(spark, data_dir)
+    predicted = _score_unlabelled(token_docs, aligned, out)
+    reviews = token_docs.where(F.col("posted_at").isNotNull() & (F.size("tokens") > 0))
+    report = evaluation.monthly_aspects(reviews, labels.aspect_examples(aligned), predicted)
+    return write_table(report, f"{out}/report")
+
+
 def store_classifier(token_docs: DataFrame, aligned: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Fit word vectors and aspect models on labelled documents; both tables as stored under ``out``."""
     model = features.fit_word_vectors(token_docs, num_partitions=TRAINING_SHARDS)

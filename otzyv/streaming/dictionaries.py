@@ -20,7 +20,7 @@ from otzyv.sources.ingest import (
     ingest_dictionary_pages,
     ingest_frequency_table,
 )
-from otzyv.streaming.documents import start_foreach_batch
+from otzyv.streaming.documents import is_review, start_foreach_batch
 from otzyv.streaming.sources import DEFAULT_FILES_PER_TRIGGER, read_stream
 from otzyv.streaming.tables import read_latest_version, read_version, write_snapshot, write_version
 
@@ -176,11 +176,6 @@ def token_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- hourly review counts
 
 
-def is_review(value: F.Column, posted_at: F.Column) -> F.Column:
-    """A posted document whose text has a character other than white space."""
-    return posted_at.isNotNull() & F.coalesce(value, F.lit("")).rlike(r"(?U)\S")
-
-
 def start_hourly_review_counts(
     spark: SparkSession,
     review_source: str,

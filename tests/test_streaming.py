@@ -6,7 +6,7 @@ import datetime as dt
 
 
 from otzyv.sources import ingest
-from otzyv.sources.tables import REVIEW_LINES
+from otzyv.sources.tables import LABEL_LINES, REVIEW_LINES
 from otzyv.streaming import dictionaries, documents
 
 EXPORT = dt.datetime(2016, 6, 1, 0, 0)
@@ -64,3 +64,24 @@ def test_hourly_counts_count_each_review_once_in_its_own_hour(spark, scratch_dir
     got = {(r["shop_id"], r["hour_start"]): r["reviews"] for r in dictionaries.hourly_review_counts_table(spark, state).collect()}
     hour = EARLY.replace(minute=0)
     assert got == {(1, hour): 1, (1, EXPORT): 1, (2, hour): 1}
+
+
+def test_hourly_positives_follow_labels_that_arrive_before_and_after_reviews(spark, scratch_dir):
+    label_source = f"{scratch_dir}/labels"
+    # made-up labels of f1 arrive first; those of f2 after all reviews
+    f1 = [(100 + i, "f1", i, value, EXPORT) for i, value in enumerate(["1;1", "1;1", "0;1", "1;1"])]
+    spark.createDataFrame(f1, LABEL_LINES).write.parquet(f"{label_source}/chunk_0")
+
+    def start(source, state):
+        return documents.start_hourly_positives(spark, source, label_source, state, max_files_per_trigger=1)
+
+    state, _ = _two_runs(spark, scratch_dir, start)
+    spark.createDataFrame([(200, "f2", 0, "1;0", EXPORT)], LABEL_LINES).write.parquet(f"{label_source}/chunk_1")
+    start(f"{scratch_dir}/arrivals", state).awaitTermination()
+    hour = EARLY.replace(minute=0)
+    assert _sorted(documents.hourly_positives(spark, state)) == [
+        (1, hour, "quality", 1),
+        (1, hour, "speed", 1),
+        (1, EXPORT, "quality", 1),
+        (2, hour, "speed", 1),
+    ]
