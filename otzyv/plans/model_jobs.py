@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from otzyv.operators import evaluation, features, labels, models, tokens
+from otzyv.operators import evaluation, features, labels, models, neighbours, tokens
 from otzyv.plans import inputs
 from otzyv.plans.storage import materialize, run_folder, write_table
 
@@ -26,6 +26,11 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(features.word_vectors(model), f"{out}/vectors")
 
 
+def word_neighbours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every fitted word vector with the ten words nearest to it."""
+    return neighbours.nearest_words(fit_word_vectors(spark, data_dir, out_dir))
+
+
 def embed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fitted word vector of every document."""
     docs = materialize(inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens"))

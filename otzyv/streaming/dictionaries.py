@@ -21,7 +21,7 @@ from otzyv.sources.ingest import (
     ingest_frequency_table,
 )
 from otzyv.streaming.documents import is_review, start_foreach_batch
-from otzyv.streaming.sources import DEFAULT_FILES_PER_TRIGGER, read_stream
+from otzyv.streaming.sources import DEFAULT_FILES_PER_TRIGGER, read_stream, state_on_disk
 from otzyv.streaming.tables import read_latest_version, read_version, write_snapshot, write_version
 
 WORD_FREQ = T.StructType([T.StructField("word", T.StringType()), T.StructField("freq", T.DoubleType())])
@@ -142,8 +142,8 @@ def start_token_counts(
     """Keep lemma occurrence and document counts over all arriving documents.
 
     Redelivered copies are dropped by the stream's own state (every line id
-    seen, kept in the checkpoint), so a document counts once however late a
-    copy arrives.
+    seen, kept on disk and in the checkpoint), so a document counts once
+    however late a copy arrives.
     """
     table = f"{state_dir}/counts"
 
@@ -166,7 +166,8 @@ def start_token_counts(
         _merge_into(spark, table, TOKEN_COUNTS, batch_id, merge)
 
     stream = read_stream(spark, review_source, "review_lines", max_files_per_trigger).dropDuplicates(["line_id"])
-    return start_foreach_batch(stream, process, f"{state_dir}/checkpoint", "token_counts", available_now)
+    with state_on_disk(spark):
+        return start_foreach_batch(stream, process, f"{state_dir}/checkpoint", "token_counts", available_now)
 
 
 def token_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -187,8 +188,8 @@ def start_hourly_review_counts(
 
     Copies are dropped and hours counted by the stream's own state. No
     watermark is set, so a review posted months before its export still
-    lands in its hour; state holds one row per shop and hour. Each batch
-    upserts the hours it changed.
+    lands in its hour; state, kept on disk, holds every line id and one row
+    per shop and hour. Each batch upserts the hours it changed.
     """
     table = f"{state_dir}/counts"
     lines = read_stream(spark, review_source, "review_lines", max_files_per_trigger).dropDuplicates(["line_id"])
@@ -212,7 +213,8 @@ def start_hourly_review_counts(
         .queryName("hourly_review_counts")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def hourly_review_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Streaming readers of the raw line tables, always with declared schemas."""
+"""Streaming readers of the raw line tables, always with declared schemas, and where streams keep their state."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from otzyv.sources.tables import SCHEMAS
@@ -9,6 +12,27 @@ from otzyv.sources.tables import SCHEMAS
 # Files taken into one micro-batch unless the caller says otherwise.
 DEFAULT_FILES_PER_TRIGGER = 64
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB instead of executor memory.
+
+    A stream takes its settings when it starts, so the session gets its own back
+    afterwards. A restarted stream stays with the store that its checkpoint names.
+    """
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
 
 def read_stream(
     spark: SparkSession,

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
+from otzyv.operators import frequency, html_tables, labels, spelling, tokens, vocabulary
+from otzyv.operators.joins import replace_tokens
 from otzyv.sources import ingest
-from otzyv.sources.tables import LABEL_LINES, REVIEW_LINES
+from otzyv.sources.tables import DICT_PAGES, FREQ_LINES, LABEL_LINES, REVIEW_LINES
 from otzyv.streaming import dictionaries, documents
 
 EXPORT = dt.datetime(2016, 6, 1, 0, 0)
@@ -85,3 +88,97 @@ def test_hourly_positives_follow_labels_that_arrive_before_and_after_reviews(spa
         (1, EXPORT, "quality", 1),
         (2, hour, "speed", 1),
     ]
+
+
+def _drain_in_two_runs(root, parts, start):
+    """Let each part arrive and be drained by a new run on the same state."""
+    for number, part in enumerate(parts):
+        part.write.parquet(f"{root}/arrivals/chunk_{number}")
+        start(f"{root}/arrivals", f"{root}/state").awaitTermination()
+    return f"{root}/state", parts[0].unionByName(parts[1])
+
+
+def test_label_alignment_equals_the_batch_join(spark, scratch_dir):
+    label_source = f"{scratch_dir}/labels"
+    # made-up labels with an invalid line in between
+    rows = [(100 + i, "f1", i, value, EXPORT) for i, value in enumerate(["1;1", "да", "0;1;", "1;1"])]
+    label_lines = spark.createDataFrame([*rows, (200, "f2", 0, "1;0", EXPORT)], LABEL_LINES)
+    label_lines.write.parquet(f"{label_source}/chunk_0")
+    state, lines = _two_runs(
+        spark,
+        scratch_dir,
+        lambda src, st: documents.start_label_alignment(spark, src, label_source, st, max_files_per_trigger=1),
+    )
+    valid, invalid = ingest.ingest_label_matrix(label_lines)
+    expected = labels.align_reviews_labels(ingest.ingest_review_lines(lines), valid)
+    streamed = documents.aligned_labels(spark, state)
+    assert {r.line_id for r in streamed.collect()} == {11, 13, 14, 22}
+    assert _sorted(streamed.select(expected.columns)) == _sorted(expected)
+    assert _sorted(documents.invalid_labels(spark, state).select(invalid.columns)) == _sorted(invalid)
+
+
+def test_token_counts_equal_the_batch_vocabulary_with_state_on_disk(spark, scratch_dir):
+    lexicon = spark.createDataFrame([("дом", "домик", 0)], "form string, lemma string, rank int")
+    state, lines = _two_runs(
+        spark,
+        scratch_dir,
+        lambda src, st: dictionaries.start_token_counts(spark, src, lexicon, st, max_files_per_trigger=1),
+    )
+    docs = ingest.ingest_review_lines(lines).select("line_id", "text")
+    streamed = dictionaries.token_counts_table(spark, state)
+    assert _sorted(streamed) == [("домик", 2, 2), ("кот", 2, 2)]
+    assert _sorted(streamed) == _sorted(vocabulary.review_vocabulary(tokens.prepare_tokens(docs, lexicon)))
+    assert "RocksDB" in spark.read.text(f"{state}/checkpoint/offsets/0", wholetext=True).first()[0]
+
+
+def test_normalised_reviews_equal_the_batch_correction(spark, scratch_dir):
+    words = spark.createDataFrame([("кот", 5.0), ("домик", 3.0)], "word string, freq double")
+    state, lines = _two_runs(
+        spark,
+        scratch_dir,
+        lambda src, st: documents.start_review_normalization(spark, src, words, st, max_files_per_trigger=1),
+    )
+    docs = ingest.ingest_review_lines(lines).select("line_id", "batch", "doc_no", "text")
+    token_docs = tokens.alphabet_tokens(docs, spelling.collect_alphabet(words))
+    unknown = spelling.unknown_tokens(token_docs, words)
+    fixes = spelling.best_correction(unknown, spelling.spelling_candidates(unknown.select("token"), words))
+    fixes = fixes.where("correction is not null")
+    expected = replace_tokens(token_docs, fixes, key_col="token", value_col="correction")
+    expected = expected.select("line_id", "batch", "doc_no", F.array_join("tokens", " ").alias("text"))
+    streamed = documents.normalized_reviews(spark, state)
+    assert _sorted(streamed.select(expected.columns)) == _sorted(expected)
+    assert len(_sorted(expected)) == 5
+
+
+def test_frequency_dictionary_equals_the_batch_sums(spark, scratch_dir):
+    header = "Lemma\tPoS\tFreq(ipm)\tR\tD\tDoc"
+    first = [(1, "a", 0, header), (2, "a", 1, "кот\ts\t1.5\t1\t2\t3"), (3, "a", 2, "и\tconj\t9\t1\t2\t3")]
+    second = [(4, "b", 0, "кот\tv\t2\t1\t2\t3"), (5, "b", 1, "дом\ts\tmany\t1\t2\t3"), (6, "b", 2, "лес\ts\t4\t1\t2\t3")]
+    state, lines = _drain_in_two_runs(
+        scratch_dir,
+        [spark.createDataFrame(part, FREQ_LINES) for part in (first, second)],
+        lambda src, st: dictionaries.start_frequency_dictionary(spark, src, st, max_files_per_trigger=1),
+    )
+    rows, _ = ingest.ingest_frequency_table(lines)
+    streamed = dictionaries.frequency_dictionary_table(spark, state)
+    assert _sorted(streamed) == [("кот", 3.5), ("лес", 4.0)]
+    assert _sorted(streamed) == _sorted(frequency.collapse_frequencies(frequency.drop_stop_word_rows(rows), how="sum"))
+
+
+def test_html_dictionary_keeps_words_of_the_highest_page_though_it_came_first(spark, scratch_dir):
+    def page(page_id, *rows):
+        cells = "".join(f"<tr><td><a>{word}</a></td><td>x</td><td>x</td><td>{freq}</td></tr>" for word, freq in rows)
+        return page_id, f"{page_id}.html", EXPORT, f'<table class="morf">{cells}</table>'.encode("cp1251")
+
+    state, pages = _drain_in_two_runs(
+        scratch_dir,
+        [
+            spark.createDataFrame([page(9, ("кот", 5))], DICT_PAGES),
+            spark.createDataFrame([page(2, ("кот", 7), ("дом", 3))], DICT_PAGES),
+        ],
+        lambda src, st: dictionaries.start_html_dictionary(spark, src, st, max_files_per_trigger=1),
+    )
+    rows = html_tables.row_frequency(html_tables.extract_table_rows(ingest.ingest_dictionary_pages(pages)))
+    streamed = dictionaries.html_dictionary_table(spark, state)
+    assert _sorted(streamed) == [("дом", 3.0), ("кот", 5.0)]
+    assert _sorted(streamed) == _sorted(html_tables.merge_pages(html_tables.page_dictionary(rows)).select("word", "freq"))
