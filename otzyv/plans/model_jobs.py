@@ -18,12 +18,16 @@ CLASSIFIER_TOL = 1e-6
 TRAINING_SHARDS = 8
 
 
+def _store_vectors(token_docs: DataFrame, out: str) -> DataFrame:
+    """Fit word vectors on stored documents; the vectors as stored under ``out``."""
+    model = features.fit_word_vectors(token_docs, num_partitions=TRAINING_SHARDS)
+    return write_table(features.word_vectors(model), f"{out}/vectors")
+
+
 def fit_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit 50-dimensional skip-gram vectors on the classifier tokens and store them."""
-    out = out_dir or run_folder(spark, "word_vectors")
     docs = materialize(inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens"))
-    model = features.fit_word_vectors(docs, num_partitions=TRAINING_SHARDS)
-    return write_table(features.word_vectors(model), f"{out}/vectors")
+    return _store_vectors(docs, out_dir or run_folder(spark, "word_vectors"))
 
 
 def word_neighbours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,11 +35,11 @@ def word_neighbours(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return neighbours.nearest_words(fit_word_vectors(spark, data_dir, out_dir))
 
 
-def embed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean fitted word vector of every document."""
     docs = materialize(inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens"))
-    model = features.fit_word_vectors(docs, num_partitions=TRAINING_SHARDS)
-    return features.embed_with_model(model, docs)
+    vectors = _store_vectors(docs, out_dir or run_folder(spark, "review_vectors"))
+    return features.mean_token_vectors(docs, vectors, features.VECTOR_SIZE)
 
 
 def stand_in_vectors(dictionary: DataFrame) -> DataFrame:
@@ -52,21 +56,24 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.mean_token_vectors(docs, vectors, dim=2)
 
 
-def _sided_examples(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    docs = inputs.documents(spark, data_dir) if docs is None else docs
-    aligned = labels.align_reviews_labels(docs, inputs.labels(spark, data_dir))
-    return labels.split_train_test(labels.aspect_examples(aligned))
+def _examples(aligned: DataFrame, feats: DataFrame) -> DataFrame:
+    """Every document's labels as examples with its features and side of the split.
+
+    What is stored has one row per document; aspects are unpivoted on reading.
+    """
+    stored = materialize(aligned.select("line_id", "labels").join(feats, "line_id"))
+    return labels.split_train_test(labels.aspect_examples(stored, carry=["features"]))
 
 
-def _featured_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = materialize(embed_documents(spark, data_dir))
-    return _sided_examples(spark, data_dir).join(feats, "line_id", "inner")
+def _stand_in_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    aligned = labels.align_reviews_labels(inputs.documents(spark, data_dir), inputs.labels(spark, data_dir))
+    return _examples(aligned, embed_documents(spark, data_dir))
 
 
 def fit_aspect_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One logistic regression per aspect on stand-in features; stored as a model table."""
     out = out_dir or run_folder(spark, "aspect_models")
-    examples = materialize(_featured_examples(spark, data_dir))
+    examples = _stand_in_examples(spark, data_dir)
     fitted = models.fit_aspect_models(examples.where(F.col("side") == "train"))
     return write_table(fitted, f"{out}/models")
 
@@ -83,7 +90,7 @@ def stand_in_models(examples: DataFrame) -> DataFrame:
 
 def predict_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every test-side example with its aspect's stand-in linear model."""
-    examples = materialize(_featured_examples(spark, data_dir))
+    examples = _stand_in_examples(spark, data_dir)
     test = examples.where(F.col("side") == "test")
     fixed = F.broadcast(stand_in_models(examples))  # one row per aspect
     joined = test.join(fixed, "aspect", "inner")
@@ -116,9 +123,8 @@ def classify(
     token_docs = materialize(
         tokens.prepare_tokens(docs.select("line_id", "text"), inputs.lexicon(spark, data_dir))
     )
-    model = features.fit_word_vectors(token_docs, num_partitions=TRAINING_SHARDS)
-    feats = materialize(features.embed_with_model(model, token_docs))
-    examples = materialize(_sided_examples(spark, data_dir, docs).join(feats, "line_id", "inner"))
+    feats = features.mean_token_vectors(token_docs, _store_vectors(token_docs, out), features.VECTOR_SIZE)
+    examples = _examples(labels.align_reviews_labels(docs, inputs.labels(spark, data_dir)), feats)
     fitted = models.fit_aspect_models(
         examples.where(F.col("side") == "train"), max_iter=CLASSIFIER_MAX_ITER, tol=CLASSIFIER_TOL
     )
@@ -194,11 +200,9 @@ def track_shop_aspects(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def store_classifier(token_docs: DataFrame, aligned: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Fit word vectors and aspect models on labelled documents; both tables as stored under ``out``."""
-    model = features.fit_word_vectors(token_docs, num_partitions=TRAINING_SHARDS)
-    vectors = write_table(features.word_vectors(model), f"{out}/vectors")
+    vectors = _store_vectors(token_docs, out)
     feats = features.mean_token_vectors(token_docs, vectors, features.VECTOR_SIZE)
-    examples = labels.split_train_test(labels.aspect_examples(aligned)).where(F.col("side") == "train")
-    train = materialize(examples.join(feats, "line_id"))
+    train = _examples(aligned, feats).where(F.col("side") == "train")
     fitted = models.fit_aspect_models(train, max_iter=CLASSIFIER_MAX_ITER, tol=CLASSIFIER_TOL)
     return vectors, write_table(fitted, f"{out}/models")
 
