@@ -1,16 +1,20 @@
 """Replace personal data in texts by keyed surrogates of the same kind and format.
 
-Only DataFrame functions run here. Entities are found by pattern. Each distinct
-one gets a surrogate derived from a secret key: digits stay digits and letters
-stay letters of their script and case, phone numbers keep their country code,
-card numbers pass the check-digit test, addresses stay valid, and people keep
-their title and get a name of the same gender and script. The table of distinct
-entities is checked for collisions, so different entities stay different; and the
-same entity has the same surrogate in every document.
+Only DataFrame functions run here. Mentions are found by pattern and reduced to
+what they name: a phone or card number to its digits, an address to lower case, a
+person to given and family name. Each such identity gets one surrogate derived
+from a secret key, which is written in the format of every mention: digits stay
+digits and letters stay letters of their script and case, phone numbers keep their
+country code, card numbers pass the check-digit test, and people keep their title
+and get a name of the same gender and script. So all spellings of an entity agree,
+in every document. The table of identities is checked for collisions, so different
+entities stay different.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,21 +27,28 @@ CARD = r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"
 # Titles that tell the gender, in the languages of the corpora.
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Mme|Madame|Sra\.|Señora|г-жа|госпожа"
 MALE = r"Mr\.?|Herr|Monsieur|Sr\.|Señor|г-н|господин"
-PERSON = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE}) \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-ENTITY = "|".join([EMAIL, PERSON, ADDRESS, PHONE, CARD])
-
-# Given names by script and gender; family names are built from syllables.
+TITLE = rf"(?:{FEMALE}|{MALE})"
+# A capitalised word, with inner hyphens and apostrophes but without a possessive s.
+WORD = r"\p{Lu}(?=[\p{L}\p{M}]|['’]\p{L}{2})[\p{L}\p{M}]*+(?:['’-][\p{L}\p{M}]{2,}+){0,3}"
+PERSON = rf"(?<!\p{{L}}){TITLE} (?:{WORD} )?{WORD}"
+# Where a name may stand, with or without a title; local parts of e-mail addresses are none.
+PHRASE = rf"(?<![\p{{L}}\p{{M}}])(?:{WORD} ){{0,4}}{WORD}(?![\w.%+-]*+@)"
+ENTITY = "|".join([EMAIL, ADDRESS, PHONE, CARD])
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Russian family names: the stem, then the ending that tells gender and case.
+INFLECTED = r"^(\p{IsCyrillic}+(?:[оеё]в|[иы]н|[сц]к))(ого|ому|ой|ым|им|ом|ий|ая|ую|а|у|е)$"
+
+# Given names by script and gender, one for each initial; family names are built from syllables.
 GIVEN = {
-    ("latin", "f"): "Anna Clara Emma Julia Laura Maria Nina Sofia",
-    ("latin", "m"): "Adam David Felix Jonas Lucas Martin Oscar Simon",
-    ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга",
-    ("cyrillic", "m"): "Антон Борис Иван Максим Олег Павел Роман Фёдор",
+    ("latin", "f"): "Anna Berta Clara Diana Emma Fiona Greta Helena Ida Julia Karla Laura Maria Nina Olivia Paula Quirina Rosa Sofia Tina Ursula Vera Wanda Xenia Yvonne Zoe",
+    ("latin", "m"): "Adam Bruno Conrad David Emil Felix Georg Hugo Igor Jonas Karl Lucas Martin Nils Oscar Paul Quentin Robert Simon Thomas Ulrich Victor Walter Xaver Yves Zeno",
+    ("cyrillic", "f"): "Анна Белла Вера Галина Дарья Елена Жанна Зоя Ирина Кира Лариса Мария Нина Ольга Полина Раиса София Татьяна Ульяна Фаина Христина Цветана Чеслава Шарлотта Элла Юлия Яна",
+    ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Ждан Захар Иван Кирилл Лев Максим Никита Олег Павел Роман Сергей Тимур Устин Фёдор Харитон Цезарь Чеслав Шамиль Эдуард Юрий Яков",
 }
 SYLLABLES = {
     "latin": "ba be bo da do ga ka ko la lo ma mo na ra ro ta",
     "cyrillic": "ба бо ва го да до ка ко ла ло ма мо на ра ро та",
 }
-FAMILY_END = {("latin", "f"): "n", ("latin", "m"): "n", ("cyrillic", "f"): "нова", ("cyrillic", "m"): "нов"}
 ALPHABETS = (
     "0123456789",
     "abcdefghijklmnopqrstuvwxyz",
@@ -92,39 +103,149 @@ def _card(card: Column, digest: Column) -> Column:
     return F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1), ((F.lit(10) - total % 10) % 10).cast("string"))
 
 
-def _person(person: Column, digest: Column) -> Column:
-    title = F.regexp_extract(person, rf"^(?:{FEMALE}|{MALE})", 0)
+def _by_initial(script: str, gender: str, key: str, word: Column) -> Column:
+    """A given name whose initial depends on the initial of ``word`` and the key only."""
+    names = GIVEN[script, gender].split()
+    initials = "".join(name[0] for name in names)
+    dealt = sorted(names, key=lambda name: hashlib.sha256(f"{key}\x00{name[0]}".encode()).digest())
+    first = F.upper(F.substring(word, 1, 1))
+    place = F.when(F.instr(F.lit(initials), first) > 0, F.instr(F.lit(initials), first)).otherwise(F.ascii(first) % len(names) + 1)
+    return F.element_at(F.array(*map(F.lit, dealt)), place)
+
+
+def _syllables(script: str, digest: Column, places: tuple[int, ...]) -> Column:
+    return F.concat(*(_pick(SYLLABLES[script], digest, i) for i in places))
+
+
+def _is_cyrillic(word: Column) -> Column:
+    return word.rlike(r"\p{IsCyrillic}")
+
+
+def _given(word: Column, gender: Column, key: str, digest: Column, attempt: Column) -> Column:
+    """A given name; a double one if the plain one is taken."""
     out = F.lit(None).cast("string")
-    for (script, gender), given in GIVEN.items():
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], digest, i) for i in (4, 7, 10, 13, 16)), F.lit(FAMILY_END[script, gender])))
-        name = F.when(F.size(F.split(F.substring(person, F.length(title) + 2, F.length(person)), " ")) > 1, F.concat_ws(" ", _pick(given, digest, 0), family))
-        fits = person.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")
-        fits &= title.rlike(rf"^(?:{FEMALE})$") == (gender == "f")
-        out = F.when(fits, F.concat_ws(" ", title, F.coalesce(name, family))).otherwise(out)
+    for script, sex in GIVEN:
+        second = F.when(attempt > 0, F.concat(F.lit("-"), F.initcap(_syllables(script, digest, (4, 7, 10, 13))))).otherwise("")
+        fits = (_is_cyrillic(word) == (script == "cyrillic")) & (gender == sex)
+        out = F.when(fits, F.concat(_by_initial(script, sex, key, word), second)).otherwise(out)
     return out
 
 
+def _family(stem: Column, digest: Column) -> Column:
+    """A family name in lower case that takes the same endings as ``stem``."""
+    end = F.when(stem.rlike("[сц]к$"), "нск").when(stem.rlike("([оеё]в|[иы]н)$"), "нов").otherwise("нко")
+    places = (4, 7, 10, 13, 16)
+    return F.when(_is_cyrillic(stem), F.concat(_syllables("cyrillic", digest, places), end)).otherwise(
+        F.concat(_syllables("latin", digest, places), F.lit("n"))
+    )
+
+
+def _rest(text: Column, start: Column) -> Column:
+    """``text`` without its beginning ``start``."""
+    return F.substring(text, F.length(start) + 1, F.length(text))
+
+
+def identity(entity: Column) -> Column:
+    """What an address or number names, whatever its format: its kind and its letters or digits.
+
+    Phone numbers count without country code and leading zero, so that national
+    and international forms agree.
+    """
+    digits = F.regexp_replace(F.regexp_replace(entity, COUNTRY, ""), r"\D", "")
+    return (
+        F.when(entity.contains("@"), F.concat(F.lit("mail:"), F.lower(entity)))
+        .when(entity.rlike(rf"^(?:{ADDRESS})$"), F.concat(F.lit("host:"), entity))
+        .when(entity.rlike(rf"^(?:{CARD})$"), F.concat(F.lit("card:"), digits))
+        .otherwise(F.concat(F.lit("call:"), F.regexp_replace(digits, "^0+", "")))
+    )
+
+
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of ``entity`` under ``key``; other attempts give other surrogates."""
+    """The surrogate of an identity under ``key``, of the same kind; other attempts give other surrogates."""
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), entity), 256)
-    local, domain = F.substring_index(entity, "@", 1), F.substring_index(F.substring_index(entity, "@", -1), ".", 1)
+    kind = F.substring_index(entity, ":", 1)
+    value = _rest(entity, F.concat(kind, F.lit(":")))
+    local, domain = F.substring_index(value, "@", 1), F.substring_index(F.substring_index(value, "@", -1), ".", 1)
     email = F.concat(_like(local, digest), F.lit("@"), _like(domain, F.reverse(digest)), F.lit(".example.com"))
     address = F.concat_ws(".", *((_draw(digest, i, 254) + 1).cast("string") for i in (0, 3, 6, 9)))
-    country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ (-])", 0)
-    phone = F.concat(country, _like(F.substring(entity, F.length(country) + 1, F.length(entity)), digest))
+    gender, name = F.substring_index(value, ":", 1), F.substring_index(value, ":", -1)
+    drawn = (
+        F.when(kind == "mail", email)
+        .when(kind == "host", address)
+        .when(kind == "call", _like(value, digest))
+        .when(kind == "card", _card(value, digest))
+        .when(kind == "family", _family(value, digest))
+        .otherwise(F.concat_ws(":", gender, _given(name, gender, key, digest, attempt)))
+    )
+    return F.concat_ws(":", kind, drawn)
+
+
+def written_like(entity: Column, drawn: Column) -> Column:
+    """The surrogate ``drawn`` for the identity of ``entity``, in the format of ``entity``."""
+    value = F.substring_index(drawn, ":", -1)
+    country = F.regexp_extract(entity, COUNTRY, 0)
+    between = F.split(_rest(entity, country), r"\d", -1)
+    digits = F.lpad(value, F.size(between) - 1, F.lit("0"))
+    number = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.substring(digits, i + 1, F.lit(1)))), "")
+
+    def cased(char: Column, at: Column) -> Column:
+        return F.when(F.substring(entity, at + 1, F.lit(1)).rlike("[A-Z]"), F.upper(char)).otherwise(char)
+
+    local = F.substring_index(value, "@", 1)
+    email = F.concat_ws("@", F.array_join(F.transform(F.split(local, ""), cased), ""), F.substring_index(value, "@", -1))
     return (
-        F.when(entity.contains("@"), email)
-        .when(entity.rlike(rf"^(?:{PERSON})$"), _person(entity, digest))
-        .when(entity.rlike(rf"^(?:{ADDRESS})$"), address)
-        .when(entity.rlike(r"^[+(]"), phone)
-        .otherwise(_card(entity, digest))
+        F.when(drawn.startswith("mail:"), email)
+        .when(drawn.startswith("host:"), value)
+        .otherwise(F.concat(country, number))
     )
 
 
+def _family_key(word: Column) -> Column:
+    return F.concat(F.lit("family:"), F.regexp_replace(F.translate(F.lower(word), "’", "'"), INFLECTED, "$1"))
+
+
+def _given_key(word: Column) -> Column:
+    return F.concat(F.lit("given:"), F.translate(F.lower(word), "’", "'"))
+
+
+def _names(person: Column) -> Column:
+    """(mention, entity) of each name of a person with title: the last one is the family name."""
+    title = F.regexp_extract(person, rf"^{TITLE}", 0)
+    gender = F.when(title.rlike(rf"^(?:{FEMALE})$"), "f:").otherwise("m:")
+    words = F.regexp_extract_all(_rest(person, title), F.lit(WORD), F.lit(0))
+
+    def one(word: Column, at: Column) -> Column:
+        given = F.struct(_given_key(word).alias("mention"), F.regexp_replace(_given_key(word), F.lit(":"), F.concat(F.lit(":"), gender)).alias("entity"))
+        family = F.struct(_family_key(word).alias("mention"), _family_key(word).alias("entity"))
+        return F.when(at == F.size(words) - 1, family).otherwise(given)
+
+    return F.transform(words, one)
+
+
+def _weave(text: Column, pattern: str, inside: Column) -> Column:
+    """``text`` with its matches of ``pattern`` replaced by the strings ``inside``."""
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), F.concat(inside, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+
+
+def _rename(phrase: Column, names: Column) -> Column:
+    """``phrase`` with the known names in it replaced; its last word is rather a family name, others given names."""
+    words = F.regexp_extract_all(phrase, F.lit(WORD), F.lit(0))
+
+    def one(word: Column, at: Column) -> Column:
+        family = F.concat(F.initcap(names[_family_key(word)]), F.regexp_extract(F.lower(word), INFLECTED, 2))
+        given = names[_given_key(word)]
+        new = F.when(at == F.size(words) - 1, F.coalesce(family, given)).otherwise(F.coalesce(given, family))
+        return F.coalesce(F.when(word == F.upper(word), F.upper(new)).otherwise(new), word)
+
+    return _weave(phrase, WORD, F.transform(words, one))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(entity, surrogate) for distinct rows of ``entity``: no surrogate occurs twice or is itself an entity.
+    """(entity, surrogate) for distinct identities ``entity``: no surrogate occurs twice or is itself an entity.
 
-    Entities whose surrogate collides draw again until none is left.
+    Entities whose surrogate collides draw again until none is left. Given names
+    are common to many people, so theirs may be real ones: entities have them in
+    lower case, surrogates capitalised.
     """
     named = materialize(entities.select("entity", F.lit(0).alias("attempt")))
     rivals = Window.partitionBy("surrogate").orderBy("entity")
@@ -143,32 +264,45 @@ def replace_personal_data(
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, ``text`` with surrogates, and ``n_replaced``.
 
-    Texts without entities, empty ones among them, stay as they are, and a null
-    text stays null. Repeated rows are changed alike. An empty table gives no
-    rows. Other columns are not read. Who has no ``key`` cannot link surrogates
-    to entities; the same key gives the same surrogates in every run over the
-    same documents.
+    People are found by their title; their names are replaced wherever they stand
+    in the same document, with or without it. Texts without entities, empty ones
+    among them, stay as they are, and a null text stays null. Repeated rows are
+    changed alike. An empty table gives no rows. Other columns are not read. Who
+    has no ``key`` cannot link surrogates to entities; the same key gives the same
+    surrogates in every run over the same documents.
     """
     read = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    matches = F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    people = F.array_distinct(F.regexp_extract_all("text", F.lit(PERSON), F.lit(0)))
+    numbers = F.transform(F.filter(matches, is_personal), lambda m: F.struct(m.alias("mention"), identity(m).alias("entity")))
     found = materialize(
-        read.select("doc_id", F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("entities"))
-        .where(F.size("entities") > 0)
-        .select("doc_id", F.explode("entities").alias("entity"))
-        .where(is_personal(F.col("entity")))
-        .distinct()
+        read.select("doc_id", F.explode(F.concat(numbers, F.flatten(F.transform(people, _names)))).alias("found"))
+        .groupBy("doc_id", "found.mention")
+        .agg(F.min("found.entity").alias("entity"))
     )
     known = assign_surrogates(materialize(found.select("entity").distinct()), key)
+    is_name = F.col("entity").rlike("^(?:family|given):")
+    new = F.when(is_name, F.substring_index("surrogate", ":", -1)).otherwise(written_like(F.col("mention"), F.col("surrogate")))
     by_document = (
         found.join(known, "entity")
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("names"))
+        .select(F.col("doc_id").alias("_id"), "mention", new.alias("new"), is_name.alias("is_name"))
+        .groupBy("_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias("names"), F.max("is_name").alias("has_people"))
     )
+    names = F.col("names")
     entities = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    inside = F.transform(entities, lambda e: F.coalesce(F.col("names")[e], e))
-    between = F.split("text", ENTITY, -1)
-    woven = F.zip_with(between, F.concat(inside, F.array(F.lit(""))), lambda a, b: F.concat(a, b))
-    return read.join(by_document, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+    numbered = read.join(by_document, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+        "doc_id",
+        "names",
+        "has_people",
+        F.when(names.isNull(), F.col("text")).otherwise(_weave(F.col("text"), ENTITY, F.transform(entities, lambda e: F.coalesce(names[e], e)))).alias("text"),
+        F.when(names.isNull(), 0).otherwise(F.size(F.filter(entities, lambda e: names[e].isNotNull()))).alias("n_numbers"),
+    )
+    phrases = F.when(F.col("has_people"), F.regexp_extract_all("text", F.lit(PHRASE), F.lit(0)))
+    renamed = numbered.withColumn("phrases", phrases).withColumn("renamed", F.transform("phrases", lambda p: _rename(p, names)))
+    changed = F.filter(F.zip_with("phrases", "renamed", lambda a, b: a != b), lambda differs: differs)
+    return renamed.select(
         "doc_id",
-        F.when(F.col("names").isNull(), F.col("text")).otherwise(F.array_join(woven, "")).alias("text"),
-        F.when(F.col("names").isNull(), 0).otherwise(F.size(F.filter(entities, lambda e: F.col("names")[e].isNotNull()))).cast("long").alias("n_replaced"),
+        F.when(F.col("has_people"), _weave(F.col("text"), PHRASE, F.col("renamed"))).otherwise(F.col("text")).alias("text"),
+        (F.col("n_numbers") + F.when(F.col("has_people"), F.size(changed)).otherwise(0)).cast("long").alias("n_replaced"),
     )

@@ -177,6 +177,26 @@ def test_surrogates_keep_kind_and_identity(spark, monkeypatch):
     assert surrogates.replace_personal_data(docs.limit(0), "k").count() == 0
 
 
+def test_spellings_of_an_entity_share_its_surrogate(spark):
+    # Made up for the test: no real people, addresses or numbers.
+    texts = [
+        "Mr. John Smith, Mr. Smith, Mr Smith, Mr. Bob Smith. John Smith's and SMITH",
+        "4539 5787 6362 1486|4539578763621486|+1 (301) 555-0346|+1 301-555-0346|(301) 555-0346|Ann@site.org|ann@site.org",
+        "г-н Иванов, г-жа Иванова",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "k").collect()}
+    names = re.fullmatch(r"Mr\. (\S+) (\w+), Mr\. (\w+), Mr (\w+), Mr\. (\S+) (\w+)\. (\S+) (\w+)'s and (\w+)", rows[0].text).groups()
+    assert {names[i] for i in (1, 2, 3, 5, 7)} == {names[1]} and names[8] == names[1].upper() != "SMITH"
+    assert names[0] == names[6] != names[4] and rows[0].n_replaced == 6
+    card, plain, *phones, mail, lower = rows[1].text.split("|")
+    assert card.replace(" ", "") == plain != "4539578763621486" and re.fullmatch(r"\d{4}( \d{4}){3}", card)
+    assert len({re.sub(r"^\+1|\D", "", p) for p in phones}) == 1 and re.fullmatch(r"\+1 \d{3}-\d{3}-\d{4}", phones[1])
+    assert mail.lower() == lower and mail[0].isupper()
+    man, woman = re.fullmatch(r"г-н (\w+), г-жа (\w+)", rows[2].text).groups()
+    assert woman == man + "а" != "Иванова"
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     entities = spark.range(9).select(F.col("id").cast("string").alias("entity"))
     # 16 possible surrogates, of which some are entities themselves.
