@@ -22,19 +22,34 @@ from otzyv.plans.storage import materialize
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)|(?<![\w(])\(\d{3}\) \d{3}-\d{4}(?!\d)"
-CARD = r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"
+GAP = r"[ \u00a0.-]"
+PHONE = "|".join(
+    [
+        # With country code: first those whose length is known, so that a number behind them stays.
+        r"(?<![\w+])\+1(?:[ \u00a0.()-]{0,2}\d){10}(?!\d)",
+        rf"(?<![\w+])\+33{GAP}?(?:\(0\){GAP}?)?[1-9](?:{GAP}?\d\d){{4}}(?!\d)",
+        rf"(?<![\w+])(?=\+(?:[ \u00a0.()-]{{0,3}}\d){{7}})(?!\+\d{{16}})\+\d{{1,3}}{GAP}?(?:\(0\){GAP}?)?\(?\d{{1,4}}\)?(?:{GAP}?\d{{2,8}}){{2,3}}(?!\d)",
+        # National: ten digits with or without brackets, and five pairs that start with zero.
+        rf"(?<![\w(])(?:1{GAP})?\(\d{{3}}\){GAP}?\d{{3}}{GAP}\d{{4}}(?!\d)",
+        r"(?<![\w+-])(?<!\d\.)(?:1[.-])?[2-9]\d\d(?<dash>[.-])[2-9]\d\d\k<dash>\d{4}(?![\w-])",
+        r"(?<![\w+-])(?<!\d[ .])(?:1 )?[2-9]\d\d [2-9]\d\d \d{4}(?![\w-]| \d)",
+        rf"(?<![\w+-])(?<!\d[ .])0[1-9](?<pair>{GAP})\d\d(?:\k<pair>\d\d){{3}}(?![\w-]| \d)",
+    ]
+)
+CARD = r"(?<![\w.-])\d{4}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{4}(?![\w-])"
 # Titles that tell the gender, in the languages of the corpora.
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Mme|Madame|Sra\.|Señora|г-жа|госпожа"
 MALE = r"Mr\.?|Herr|Monsieur|Sr\.|Señor|г-н|господин"
-TITLE = rf"(?:{FEMALE}|{MALE})"
+TITLE = rf"(?:{FEMALE}|{MALE})(?: (?:Dr|Prof)\.?(?= ))*"
 # A capitalised word, with inner hyphens and apostrophes but without a possessive s.
 WORD = r"\p{Lu}(?=[\p{L}\p{M}]|['’]\p{L}{2})[\p{L}\p{M}]*+(?:['’-][\p{L}\p{M}]{2,}+){0,3}"
-PERSON = rf"(?<!\p{{L}}){TITLE} (?:{WORD} )?{WORD}"
+INITIAL = r"\p{Lu}(?:\.[ -]?| )"
+PARTICLE = "(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|zu|ter|bin|al)"
+PERSON = rf"(?<!\p{{L}}){TITLE} (?:{INITIAL}|{WORD} |{PARTICLE} ){{0,3}}{WORD}"
 # Where a name may stand, with or without a title; local parts of e-mail addresses are none.
-PHRASE = rf"(?<![\p{{L}}\p{{M}}])(?:{WORD} ){{0,4}}{WORD}(?![\w.%+-]*+@)"
+PHRASE = rf"(?<![\p{{L}}\p{{M}}])(?:{INITIAL}|{WORD} ){{0,4}}{WORD}(?![\w.%+-]*+@)"
 ENTITY = "|".join([EMAIL, ADDRESS, PHONE, CARD])
-COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+COUNTRY = r"^1(?=[ \u00a0.-])|^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # Russian family names: the stem, then the ending that tells gender and case.
 INFLECTED = r"^(\p{IsCyrillic}+(?:[оеё]в|[иы]н|[сц]к))(ого|ому|ой|ым|им|ом|ий|ая|ую|а|у|е)$"
 
@@ -211,7 +226,7 @@ def _given_key(word: Column) -> Column:
 def _names(person: Column) -> Column:
     """(mention, entity) of each name of a person with title: the last one is the family name."""
     title = F.regexp_extract(person, rf"^{TITLE}", 0)
-    gender = F.when(title.rlike(rf"^(?:{FEMALE})$"), "f:").otherwise("m:")
+    gender = F.when(title.rlike(rf"^(?:{FEMALE})(?: |$)"), "f:").otherwise("m:")
     words = F.regexp_extract_all(_rest(person, title), F.lit(WORD), F.lit(0))
 
     def one(word: Column, at: Column) -> Column:
@@ -227,17 +242,24 @@ def _weave(text: Column, pattern: str, inside: Column) -> Column:
     return F.array_join(F.zip_with(F.split(text, pattern, -1), F.concat(inside, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
 
 
-def _rename(phrase: Column, names: Column) -> Column:
-    """``phrase`` with the known names in it replaced; its last word is rather a family name, others given names."""
-    words = F.regexp_extract_all(phrase, F.lit(WORD), F.lit(0))
+def _rename(phrase: Column, names: Column, key: str) -> Column:
+    """``phrase`` with the known names in it replaced, and initials before a known family name."""
+    pattern = rf"{WORD}|\p{{Lu}}(?=[ .])"
+    words = F.regexp_extract_all(phrase, F.lit(pattern), F.lit(0))
 
-    def one(word: Column, at: Column) -> Column:
+    def one(word: Column) -> Column:
         family = F.concat(F.initcap(names[_family_key(word)]), F.regexp_extract(F.lower(word), INFLECTED, 2))
-        given = names[_given_key(word)]
-        new = F.when(at == F.size(words) - 1, F.coalesce(family, given)).otherwise(F.coalesce(given, family))
-        return F.coalesce(F.when(word == F.upper(word), F.upper(new)).otherwise(new), word)
+        new = F.coalesce(family, names[_given_key(word)])
+        named = names[_family_key(F.element_at(words, -1))].isNotNull()
+        script = F.when(_is_cyrillic(word), _by_initial("cyrillic", "m", key, word)).otherwise(_by_initial("latin", "m", key, word))
+        return (
+            F.when((F.length(word) == 1) & named, F.substring(script, 1, 1))
+            .when(new.isNull(), word)
+            .when(word == F.upper(word), F.upper(new))
+            .otherwise(new)
+        )
 
-    return _weave(phrase, WORD, F.transform(words, one))
+    return _weave(phrase, pattern, F.transform(words, one))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -299,7 +321,7 @@ def replace_personal_data(
         F.when(names.isNull(), 0).otherwise(F.size(F.filter(entities, lambda e: names[e].isNotNull()))).alias("n_numbers"),
     )
     phrases = F.when(F.col("has_people"), F.regexp_extract_all("text", F.lit(PHRASE), F.lit(0)))
-    renamed = numbered.withColumn("phrases", phrases).withColumn("renamed", F.transform("phrases", lambda p: _rename(p, names)))
+    renamed = numbered.withColumn("phrases", phrases).withColumn("renamed", F.transform("phrases", lambda p: _rename(p, names, key)))
     changed = F.filter(F.zip_with("phrases", "renamed", lambda a, b: a != b), lambda differs: differs)
     return renamed.select(
         "doc_id",

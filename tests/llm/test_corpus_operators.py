@@ -197,6 +197,22 @@ def test_spellings_of_an_entity_share_its_surrogate(spark):
     assert woman == man + "а" != "Иванова"
 
 
+def test_usual_forms_of_phones_and_names_are_replaced(spark):
+    # Made up for the test: no real people or numbers.
+    phones = ["+33 6 12 34 56 78", "06 12 34 56 78", "301-555-0346", "1-301-555-0346", "301 555 0346", "+44 (0)20 7946 0958", "+61 2 9876 5432", "+4917112345678"]
+    people = "Mr. J. Smith, Mr. John Paul Smith, Frau Dr. Eva von Berg. Later John Smith, J. Smith and Berg; I saw Rome."
+    kept = "On 2027-01-09 rows 200 300 4000 500 and 1.2.3.4.5"
+    docs = spark.createDataFrame([(1, "|".join(phones)), (2, people), (3, kept)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    new = out[1].split("|")
+    assert [re.sub(r"\d", "0", p) for p in new] == [re.sub(r"\d", "0", p) for p in phones] and not set(new) & set(phones)
+    assert new[0][4:] == new[1][1:] and new[2] == new[3][2:] == new[4].replace(" ", "-")
+    assert new[0].startswith("+33 ") and new[5].startswith("+44 (0)") and new[7].startswith("+49")
+    assert not re.search("Smith|John|Paul|Eva|Berg", out[2]) and out[2].endswith("; I saw Rome.") and out[3] == kept
+    initial, given, family = re.match(r"Mr\. (\w)\. \w+, Mr\. (\S+) \S+ (\w+), Frau Dr\. \S+ von ", out[2]).groups()
+    assert given[0] == initial and f"Later {given} {family}, {initial}. {family} and" in out[2]
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     entities = spark.range(9).select(F.col("id").cast("string").alias("entity"))
     # 16 possible surrogates, of which some are entities themselves.
