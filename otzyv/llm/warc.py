@@ -24,7 +24,7 @@ from otzyv.plans.storage import materialize, run_folder
 # First four bytes of the skippable frame that holds an archive's dictionary.
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
-# The dictionary is trained on about this many records, and on this much of each.
+# The dictionary is trained on about this many records, and on a piece of this size from a random place of each.
 SAMPLE_RECORDS = 500
 SAMPLE_CHARS = 16_000
 # Payloads below this size are always stored in full.
@@ -72,7 +72,9 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, first_page
 def train_dictionary(pages: DataFrame, html_col: str = "html") -> bytes:
     """A dictionary from about SAMPLE_RECORDS pages; empty if they are too few to train on."""
     total = pages.count()
-    sample = pages.select(F.substring(html_col, 1, SAMPLE_CHARS)).sample(
+    pieces = F.ceil(F.length(html_col) / SAMPLE_CHARS)
+    start = (F.floor(F.rand(7) * pieces) * SAMPLE_CHARS + 1).cast("int")
+    sample = pages.select(F.substring(F.col(html_col), start, F.lit(SAMPLE_CHARS))).sample(
         fraction=min(1.0, SAMPLE_RECORDS / max(1, total)), seed=5
     )
     records = [make_record(n, None, (r[0] or "").encode(), None, "") for n, r in enumerate(sample.toLocalIterator())]

@@ -114,6 +114,14 @@ def test_shards_weigh_the_same(spark):
     assert by_size.select("shard").distinct().count() == 4
 
 
+def test_dictionary_learns_the_ends_of_long_pages(spark):
+    draw = random.Random(3)
+    end = "".join(draw.choices("abcdefghij", k=2000))
+    pages = [("".join(draw.choices("klmnopqrst", k=17_000)) + end,) for _ in range(80)]
+    trained = warc.train_dictionary(spark.createDataFrame(pages, "html string"))
+    assert any(end[i : i + 40].encode() in trained for i in range(0, 1960))
+
+
 def test_archives_give_back_every_page(spark):
     page = "<p>" + "täxt " * 40
     rows = [(7, "http://a", page), (-3, None, page), (9, "http://b\r\nX: y", page), (1, "u", "short"), (2, "u", "short"), (4, "u", None)]
