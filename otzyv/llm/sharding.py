@@ -71,7 +71,7 @@ def _cuts(points: DataFrame, parts: list[dict], names: list[str]) -> list[dict]:
             if row is None:
                 continue
             part |= {"prefix": row["digit"], "below": row["upto"] - row["weight"]}
-            if bits and row["weight"] > part["weight"] / 10_000:
+            if bits:
                 still.append(part)
             else:
                 upper = row["upto"] - part["goal"] < part["goal"] - part["below"]  # the nearer edge

@@ -114,6 +114,12 @@ def test_shards_weigh_the_same(spark):
     assert by_size.select("shard").distinct().count() == 4
 
 
+def test_shards_are_cut_at_the_exact_median(spark):
+    table = spark.range(99_999).select(F.col("id").alias("doc_id"), F.lit(1).alias("w"))
+    placed = sharding.kd_shards(table, {"place": F.col("doc_id")}, F.col("w"), 3)
+    assert [r["count"] for r in placed.groupBy("shard").count().collect()] == [33_333] * 3
+
+
 def test_dictionary_learns_the_ends_of_long_pages(spark):
     draw = random.Random(3)
     end = "".join(draw.choices("abcdefghij", k=2000))
