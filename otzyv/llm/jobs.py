@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from otzyv.llm import byte_bpe, mixing, near_copies, packing, quality, search, secrets, sharding, surrogates, warc
+from otzyv.llm import (
+    byte_bpe,
+    mixing,
+    near_copies,
+    packing,
+    quality,
+    ranked_search,
+    search,
+    secrets,
+    sharding,
+    simhash,
+    source_divergence,
+    surrogates,
+    warc,
+)
 from otzyv.sources.tables import table_path
 
 # Rank file of the vocabulary, in the folder that TOKENIZER_DIR names.
@@ -109,3 +123,18 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with keyed surrogates for personal data; the key is SURROGATE_KEY or a fixed one for trials."""
     return surrogates.replace_personal_data(documents(spark, data_dir), os.environ.get("SURROGATE_KEY", "trial"))
+
+
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group that close fingerprints put it in."""
+    return simhash.near_duplicates(documents(spark, data_dir))
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each item of the benchmark."""
+    return ranked_search.rank_documents(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source is from the others of its language, and its most overused terms."""
+    return source_divergence.source_divergence(documents(spark, data_dir))

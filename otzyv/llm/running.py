@@ -41,3 +41,16 @@ def running_total(
     return joined.withColumn(name, F.col("_start") + F.col("_inside")).drop(
         "_block", "_group", "_at", "_start", "_inside"
     )
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, copies: str, most: int = 1_000) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has one row per ``key``; rows without a match get nulls.
+
+    ``copies`` says how many of ``rows`` have the key. Keys with more than one in
+    ``most`` of them, so fewer than ``most`` keys, are broadcast: they would fill single tasks.
+    """
+    total = table.agg(F.sum(copies)).first()[0] or 0
+    frequent = F.broadcast(table.where(F.col(copies) * most > total))
+    with_frequent = rows.join(frequent, key)
+    others = rows.join(frequent.select(key), key, "left_anti").join(table, key, "left")
+    return with_frequent.unionByName(others)
