@@ -6,9 +6,10 @@ of nodes form higher nodes, and a node keeps only bits that its parent does not.
 On the way down a search adds up the bits that differ, and leaves out whole nodes
 as soon as there are too many.
 
-The top of this tree covers all fingerprints by the shared bits of their ranges and
-says which ranges can hold close ones. Each such pair of ranges is one task, which
-builds the rest of the tree.
+Tasks share the work by masked bit patterns. With the bits cut into one part more
+than bits may differ, close fingerprints agree on a whole part, so they meet in the
+bucket of that pattern. A bucket that is too large is cut again by its other bits.
+As every cut fixes more bits, few different fingerprints are left in the end.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from otzyv.plans.storage import materialize
 SHINGLE = 3
 DISTANCE = 2
 HASH_SEED = 42
-# Different fingerprints of one range, on average, and the most ranges: the top of the tree stays small.
-RANGE_SIZE = 16_384
-MAX_RANGES = 16_384
+# Fingerprints that a task indexes, on average, and most fingerprints of a bucket that is not cut again.
+INDEXED = 16_384
+BUCKET = 65_536
 # Children of a node, queries that descend at once, and shingles whose bits are counted at once.
 FANOUT = 8
 DESCENDING = 1_024
@@ -67,12 +68,11 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
 
 
 class GrayIndex:
-    """Tree over bit patterns. ``known`` marks the bits that a pattern fixes; fingerprints fix all."""
+    """Tree over fingerprints; each node has a bit pattern and the bits that it adds to its parent."""
 
-    def __init__(self, patterns: np.ndarray, known: np.ndarray | None = None):
-        self.order = np.argsort(gray_rank(patterns), kind="stable")
-        patterns = patterns[self.order]
-        known = np.full(len(patterns), ALL_BITS) if known is None else known[self.order]
+    def __init__(self, codes: np.ndarray):
+        self.order = np.argsort(gray_rank(codes), kind="stable")
+        patterns, known = codes[self.order], np.full(len(codes), ALL_BITS)
         self.levels = [(patterns, known)]  # from the leaves up
         while len(patterns) > FANOUT:
             starts = np.arange(0, len(patterns), FANOUT)
@@ -83,8 +83,8 @@ class GrayIndex:
             patterns, known = ones, shared
             self.levels.append((patterns, known))
 
-    def search(self, queries: np.ndarray, known: np.ndarray | None = None, distance: int = DISTANCE):
-        """Yield arrays (query, item): pairs that differ in at most ``distance`` bits known on both sides."""
+    def search(self, queries: np.ndarray, distance: int = DISTANCE):
+        """Yield arrays (query, item): pairs that differ in at most ``distance`` bits."""
         for start in range(0, len(queries), DESCENDING):
             codes = queries[start : start + DESCENDING]
             top = len(self.levels[-1][0])
@@ -92,10 +92,7 @@ class GrayIndex:
             differing = np.zeros(len(query), np.uint8)
             for level in reversed(range(len(self.levels))):
                 patterns, kept = self.levels[level]
-                bits = (codes[query] ^ patterns[node]) & kept[node]
-                if known is not None:
-                    bits &= known[start + query]
-                differing = differing + np.bitwise_count(bits)
+                differing = differing + np.bitwise_count((codes[query] ^ patterns[node]) & kept[node])
                 near = differing <= distance
                 query, node, differing = query[near], node[near], differing[near]
                 if level:
@@ -119,22 +116,56 @@ def connect(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
             group = group[group]
 
 
-def _link_ranges(distance: int):
-    """A function that links the fingerprints of two ranges, or of one, to the smallest id of each group."""
+def parts_of(fixed: int, parts: int) -> list[int]:
+    """The bits that ``fixed`` leaves free in so many nearly equal parts, each joined with ``fixed``."""
+    free = [bit for bit in range(64) if not fixed >> bit & 1]
+    return [fixed | sum(1 << bit for bit in free[part::parts]) for part in range(parts)]
 
-    def run(key, table):
-        low, high = (k.as_py() for k in key)
-        codes, ids, own = (table[c].to_numpy() for c in ("fingerprint", "first_id", "range"))
-        codes = codes.view(np.uint64)
-        asking, held = np.flatnonzero(own == low), np.flatnonzero(own == high)
+
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def meeting_places(codes: DataFrame, distance: int) -> DataFrame:
+    """``codes`` (fingerprint, first_id) once for each bucket they are in, with ``fixed`` and ``shared``.
+
+    A bucket holds the fingerprints that have the bits ``shared`` where ``fixed`` has ones.
+    """
+    masks = parts_of(0, distance + 1)
+
+    def dealt(rows: DataFrame, fixed) -> DataFrame:
+        placed = rows.select("fingerprint", "first_id", F.explode(fixed).alias("fixed"))
+        return placed.withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("fixed")))
+
+    rows = dealt(codes, F.array(*(F.lit(_signed(m)) for m in masks)))
+    ready = []
+    # At most 2**free fingerprints differ in ``free`` bits, so cutting ends.
+    while masks and 1 << (64 - min(m.bit_count() for m in masks)) > BUCKET:
+        large = materialize(rows.groupBy("fixed", "shared").count().where(F.col("count") > BUCKET).drop("count"))
+        if large.isEmpty():
+            break
+        ready.append(rows.join(large, ["fixed", "shared"], "left_anti"))
+        finer = {m: parts_of(m, distance + 1) for m in masks}
+        table = F.create_map(*(x for m, cut in finer.items() for x in (F.lit(_signed(m)), F.array(*(F.lit(_signed(c)) for c in cut)))))
+        rows = dealt(rows.join(large, ["fixed", "shared"], "left_semi"), table[F.col("fixed")])
+        masks = sorted({c for cut in finer.values() for c in cut})
+    for part in ready:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def _link(distance: int):
+    """A function that links each of the given fingerprints to the smallest id of its group."""
+
+    def run(table):
+        codes, ids = table["fingerprint"].to_numpy().view(np.uint64), table["first_id"].to_numpy()
         group = np.arange(len(codes))
-        for query, item in GrayIndex(codes[held]).search(codes[asking], distance=distance):
-            group = connect(group, asking[query], held[item])
+        for query, item in GrayIndex(codes).search(codes, distance):
+            group = connect(group, query, item)
         least = np.full(len(codes), np.iinfo(np.int64).max)
         np.minimum.at(least, group, ids)
         root = least[group]
-        linked = root != ids
-        return pa.table({"a": ids[linked], "b": root[linked]})
+        return pa.table({"a": ids[root != ids], "b": root[root != ids]})
 
     return run
 
@@ -152,30 +183,17 @@ def near_duplicates(
     """
 
     def sign():
-        def run(ids, texts):
-            codes = np.array([fingerprint(text, shingle) for text in texts], np.uint64)
-            # Ranks keep their order as signed numbers when the first bit is flipped.
-            ranks = gray_rank(codes) ^ np.uint64(1 << 63)
-            return ids, codes.view(np.int64), ranks.view(np.int64)
-
-        return run
+        return lambda ids, texts: (ids, [_signed(fingerprint(text, shingle)) for text in texts])
 
     read = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
-    signed = materialize(map_columns(read, sign, "doc_id long, fingerprint long, gray_rank long"))
+    signed = materialize(map_columns(read, sign, "doc_id long, fingerprint long"))
     different = materialize(
-        signed.where("doc_id is not null")
-        .groupBy("fingerprint", "gray_rank")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    )
-    ranges = min(MAX_RANGES, max(1, math.ceil(different.count() / RANGE_SIZE)))
-    placed = materialize(
-        different.select("fingerprint", "first_id", "gray_rank")
-        .repartitionByRange(ranges, "gray_rank")
-        .select("fingerprint", "first_id", F.spark_partition_id().alias("range"))
+        signed.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    pairs = _close_ranges(placed, distance)
+    tasks = max(1, math.ceil(different.count() * (distance + 1) / INDEXED))
+    task = F.pmod(F.xxhash64("fixed", "shared"), F.lit(tasks))
     found = materialize(
-        placed.join(pairs, "range").groupBy("low", "high").applyInArrow(_link_ranges(distance), "a long, b long")
+        meeting_places(different.drop("copies"), distance).groupBy(task.alias("task")).applyInArrow(_link(distance), "a long, b long")
     )
     roots = components(found)
     described = different.join(roots, F.col("first_id") == F.col("node"), "left").select(
@@ -187,22 +205,3 @@ def near_duplicates(
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
     )
 
-
-def _close_ranges(placed: DataFrame, distance: int) -> DataFrame:
-    """(range, low, high): for each pair of ranges that can hold close fingerprints, a row per range."""
-    nodes = materialize(
-        placed.groupBy("range").agg(F.bit_and("fingerprint").alias("ones"), F.bit_or("fingerprint").alias("some"))
-    )
-    top = nodes.toPandas()  # a row per range
-    number, ones, some = (top[c].to_numpy() for c in ("range", "ones", "some"))
-
-    def run(own, own_ones, own_some):
-        own, own_ones, own_some = np.array(own, int), np.array(own_ones, np.int64), np.array(own_some, np.int64)
-        index = GrayIndex(ones.view(np.uint64), (~(ones ^ some)).view(np.uint64))
-        found = index.search(own_ones.view(np.uint64), (~(own_ones ^ own_some)).view(np.uint64), distance)
-        low, high = (np.concatenate(side) for side in zip(*((own[query], number[item]) for query, item in found)))
-        once = low <= high
-        return low[once], high[once]
-
-    both = map_columns(nodes, lambda: run, "low int, high int")
-    return both.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("range"), "low", "high")

@@ -39,14 +39,25 @@ def test_index_finds_every_close_pair(size):
     assert found == {(a, b) for a in range(size) for b in range(size) if (codes[a] ^ codes[b]).bit_count() <= 2}
 
 
-def test_patterns_differ_only_in_bits_that_both_know():
-    index = simhash.GrayIndex(np.array([0b1000, 0b0111], np.uint64), np.array([0b1000, 0b1111], np.uint64))
-    pairs = list(index.search(np.array([0b0000], np.uint64), np.array([0b0011], np.uint64), distance=0))
-    assert [item.tolist() for _, item in pairs] == [[0]]
+def test_large_buckets_are_cut_until_they_are_small(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BUCKET", 64)
+    draw = random.Random(4)
+    codes = sorted({0x00F0_0000_0000_0000 | draw.getrandbits(14) for _ in range(3000)} | {draw.getrandbits(64) for _ in range(200)})
+    rows = [(simhash._signed(code), i) for i, code in enumerate(codes)]
+    placed = simhash.meeting_places(spark.createDataFrame(rows, "fingerprint long, first_id long"), 2).collect()
+    buckets = {}
+    for r in placed:
+        assert r.shared == r.fingerprint & r.fixed
+        buckets.setdefault((r.fixed, r.shared), set()).add(r.first_id)
+    assert max(map(len, buckets.values())) <= 64
+    met = {(a, b) for held in buckets.values() for a in held for b in held if a < b}
+    near = {(a, b) for b in range(len(codes)) for a in range(b) if (codes[a] ^ codes[b]).bit_count() <= 2}
+    assert near <= met
 
 
 def test_groups_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "RANGE_SIZE", 12)
+    monkeypatch.setattr(simhash, "INDEXED", 12)
+    monkeypatch.setattr(simhash, "BUCKET", 20)
     draw = random.Random(2)
     words = [f"w{i}" for i in range(300)]
     base = draw.choices(words, k=400)
