@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_review_lines(read_table(spark, data_dir, "review_lines"))
 
 
-def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid label vectors by (batch, doc_no)."""
-    valid, _ = ingest.ingest_label_matrix(read_table(spark, data_dir, "label_lines"))
+def labels(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Valid label vectors by (batch, doc_no), with the columns ``carry`` of their lines."""
+    valid, _ = ingest.ingest_label_matrix(read_table(spark, data_dir, "label_lines"), carry)
     return valid
 
 

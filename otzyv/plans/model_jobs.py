@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from otzyv.operators import evaluation, features, labels, models, neighbours, tokens
+from otzyv.operators import evaluation, features, labels, models, neighbours, skip_gram, tokens
 from otzyv.plans import inputs
 from otzyv.plans.storage import materialize, run_folder, write_table
 
 
-# L-BFGS settings of the end-to-end classifier: 100 iterations, tolerance 1e-6.
-CLASSIFIER_MAX_ITER = 100
-CLASSIFIER_TOL = 1e-6
-# Word2Vec training shards. Fixed, so that vectors do not depend on the cluster;
-# more shards train faster but average more.
-TRAINING_SHARDS = 8
-
-
 def _store_vectors(token_docs: DataFrame, out: str) -> DataFrame:
     """Fit word vectors on stored documents; the vectors as stored under ``out``."""
-    model = features.fit_word_vectors(token_docs, num_partitions=TRAINING_SHARDS)
-    return write_table(features.word_vectors(model), f"{out}/vectors")
+    return write_table(skip_gram.fit_word_vectors(token_docs), f"{out}/vectors")
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,7 +30,7 @@ def embed_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Mean fitted word vector of every document."""
     docs = materialize(inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens"))
     vectors = _store_vectors(docs, out_dir or run_folder(spark, "review_vectors"))
-    return features.mean_token_vectors(docs, vectors, features.VECTOR_SIZE)
+    return features.mean_token_vectors(docs, vectors, skip_gram.VECTOR_SIZE)
 
 
 def stand_in_vectors(dictionary: DataFrame) -> DataFrame:
@@ -51,7 +42,7 @@ def stand_in_vectors(dictionary: DataFrame) -> DataFrame:
 
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean stand-in vector per document (tokens outside the dictionary add zero)."""
-    docs = inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens")
+    docs = materialize(inputs.classifier_tokens(spark, data_dir).select("line_id", "tokens"))
     vectors = stand_in_vectors(inputs.spelling_dictionary(spark, data_dir))
     return features.mean_token_vectors(docs, vectors, dim=2)
 
@@ -105,6 +96,16 @@ def predict_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fit_classifier(spark: SparkSession, data_dir: str, docs: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled examples of ``docs`` with features and side, and the models fitted on the training side."""
+    token_docs = materialize(
+        tokens.prepare_tokens(docs.select("line_id", "text"), inputs.lexicon(spark, data_dir))
+    )
+    feats = features.mean_token_vectors(token_docs, _store_vectors(token_docs, out), skip_gram.VECTOR_SIZE)
+    examples = _examples(labels.align_reviews_labels(docs, inputs.labels(spark, data_dir)), feats)
+    return examples, models.fit_aspect_models(examples.where(F.col("side") == "train"))
+
+
 def classify(
     spark: SparkSession,
     data_dir: str,
@@ -120,14 +121,7 @@ def classify(
     Per-threshold metrics and curve areas are written under ``out_dir``.
     """
     out = out_dir or run_folder(spark, "classifier")
-    token_docs = materialize(
-        tokens.prepare_tokens(docs.select("line_id", "text"), inputs.lexicon(spark, data_dir))
-    )
-    feats = features.mean_token_vectors(token_docs, _store_vectors(token_docs, out), features.VECTOR_SIZE)
-    examples = _examples(labels.align_reviews_labels(docs, inputs.labels(spark, data_dir)), feats)
-    fitted = models.fit_aspect_models(
-        examples.where(F.col("side") == "train"), max_iter=CLASSIFIER_MAX_ITER, tol=CLASSIFIER_TOL
-    )
+    examples, fitted = _fit_classifier(spark, data_dir, docs, out)
     predictions = models.predict_aspects(examples.where(F.col("side") == "test"), fitted)
     scored = predictions.select("aspect", F.col(score).alias("score"), "label")
     confusion = materialize(evaluation.confusion_by_threshold(scored))
@@ -201,16 +195,56 @@ def track_shop_aspects(spark: SparkSession, data_dir: str, out_dir: str | None =
 def store_classifier(token_docs: DataFrame, aligned: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Fit word vectors and aspect models on labelled documents; both tables as stored under ``out``."""
     vectors = _store_vectors(token_docs, out)
-    feats = features.mean_token_vectors(token_docs, vectors, features.VECTOR_SIZE)
+    feats = features.mean_token_vectors(token_docs, vectors, skip_gram.VECTOR_SIZE)
     train = _examples(aligned, feats).where(F.col("side") == "train")
-    fitted = models.fit_aspect_models(train, max_iter=CLASSIFIER_MAX_ITER, tol=CLASSIFIER_TOL)
+    fitted = models.fit_aspect_models(train)
     return vectors, write_table(fitted, f"{out}/models")
 
 
 def score_documents(token_docs: DataFrame, vectors: DataFrame, fitted: DataFrame) -> DataFrame:
     """Probability and 0/1 prediction of every stored aspect model for every document."""
-    feats = features.mean_token_vectors(token_docs, vectors, features.VECTOR_SIZE)
+    feats = features.mean_token_vectors(token_docs, vectors, skip_gram.VECTOR_SIZE)
     aspects = F.array(*(F.lit(row["aspect"]) for row in fitted.select("aspect").collect()))  # a handful
     examples = feats.select("*", F.explode(aspects).alias("aspect"), F.lit(None).cast("double").alias("label"))
     scored = models.predict_aspects(examples, fitted)
     return scored.select("line_id", "aspect", "probability", F.col("score").alias("prediction"))
+
+
+def choose_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The probability per aspect from which a review counts as positive, with its worth on held-out reviews.
+
+    Each threshold gives the training examples their highest F1. It is stored beside the aspect's model.
+    """
+    out = out_dir or run_folder(spark, "thresholds")
+    examples, fitted = _fit_classifier(spark, data_dir, inputs.documents(spark, data_dir), out)
+    sides = examples.select("line_id", "side").distinct()
+    scored = materialize(models.predict_aspects(examples.where(F.col("label").isin(0.0, 1.0)), fitted).join(sides, "line_id"))
+    report = write_table(evaluation.best_thresholds(scored), f"{out}/thresholds")
+    write_table(fitted.join(report.select("aspect", "threshold"), "aspect"), f"{out}/models")
+    return report
+
+
+def explain_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every prediction for a document without labels, with how much each of its words adds to it."""
+    out = out_dir or run_folder(spark, "explanations")
+    token_docs, aligned = _tokens_and_labels(spark, data_dir)
+    vectors, fitted = store_classifier(token_docs.join(aligned, "line_id", "left_semi"), aligned, out)
+    new = token_docs.join(aligned, "line_id", "left_anti")
+    return write_table(models.explain_scores(new, vectors, fitted), f"{out}/explanations")
+
+
+def backtest_aspect_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per month of export and aspect: how well models judge the reviews when trained on labels known before.
+
+    Word vectors are fitted once, on all documents.
+    """
+    out = out_dir or run_folder(spark, "backtest")
+    docs = inputs.documents(spark, data_dir)
+    token_docs = materialize(tokens.prepare_tokens(docs.select("line_id", "text"), inputs.lexicon(spark, data_dir)))
+    feats = features.mean_token_vectors(token_docs, _store_vectors(token_docs, out), skip_gram.VECTOR_SIZE)
+    aligned = docs.select("line_id", "batch", "doc_no", "exported_at").join(
+        inputs.labels(spark, data_dir, ["loaded_at"]), ["batch", "doc_no"]
+    )
+    stored = materialize(aligned.join(feats, "line_id"))
+    examples = labels.aspect_examples(stored, carry=["exported_at", "loaded_at", "features"])
+    return write_table(evaluation.monthly_backtest(examples, models.fit_aspect_models, models.predict_aspects), f"{out}/report")

@@ -71,10 +71,10 @@ def number_label_lines(label_lines: DataFrame) -> DataFrame:
     return numbered.withColumn("valid", label_line_is_valid(F.col("value")))
 
 
-def ingest_label_matrix(label_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_label_matrix(label_lines: DataFrame, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Per-document label vectors by line position, plus the quarantined lines.
 
-    Returns ``(labels, quarantine)``: ``labels`` has ``batch, doc_no, labels``
+    Returns ``(labels, quarantine)``: ``labels`` has ``batch, doc_no, labels`` and the columns ``carry``,
     and ``quarantine`` has ``line_id, batch, line_no, value``.
     """
     numbered = number_label_lines(label_lines)
@@ -84,6 +84,7 @@ def ingest_label_matrix(label_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.transform(F.split(label_fields(F.col("value")), ";"), lambda f: f.cast("int")).alias(
             "labels"
         ),
+        *carry,
     )
     quarantine = numbered.where(~F.col("valid")).select("line_id", "batch", "line_no", "value")
     return labels, quarantine

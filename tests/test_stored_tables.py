@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from otzyv.operators import features, frequency, html_tables, labels, spelling
+from otzyv.operators import frequency, html_tables, labels, spelling
 from otzyv.operators.joins import replace_tokens
 from otzyv.operators.ordinal import with_ordinal
 from otzyv.operators.tokens import alphabet_tokens
@@ -52,13 +52,6 @@ def test_store_is_read_by_touched_buckets_only(spark, scratch_dir):
     assert f"= {number})" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
 
 
-def test_long_document_is_one_sentence(spark):
-    # Words a and b stand 1,200 tokens into the text; a cut at 1,000 would part the document.
-    docs = spark.createDataFrame([(["w"] * 1500,)], "tokens array<string>")
-    model = features.fit_word_vectors(docs, size=2)
-    assert model.getMaxSentenceLength() == 1500
-
-
 def test_nested_table_keeps_outer_cells_links_and_order():
     page = (
         '<table class="morf"><tr><td>a<table><tr><td>in<td><a>ner</a></table></td><td>b</td></tr>'
