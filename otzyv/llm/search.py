@@ -1,34 +1,40 @@
 """Exact BM25 top-k search with block-max pruning, shard by shard.
 
-Documents are dealt to shards, each with an inverted index whose postings are
-cut into blocks of neighbouring documents; every block keeps the largest score
-that each of its terms can add. A query first adds up those bounds per block,
-scores the most promising blocks, and then only blocks whose bound still beats
-the k-th best score. Term weights come from counts over all documents, so the
-shards' best results merge into the exact overall ones.
+Every task indexes its documents in shards of a bounded number of words and stores
+them. The postings of a shard are cut into blocks of neighbouring documents; every
+block keeps the largest score that each of its terms can add. A query adds up those
+bounds per block, scores blocks by falling bound, and stops at the first bound that
+does not reach the k-th best score found so far. Term weights come from counts over
+all documents, so the shards' best results merge into the exact overall ones.
 """
 
 from __future__ import annotations
 
+import io
 import math
 import re
+import uuid
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from otzyv.llm.batches import map_columns
-from otzyv.plans.storage import materialize
+from otzyv.llm.files import create_file, read_file
+from otzyv.plans.storage import materialize, run_folder
 
 TERM = re.compile(r"\w+")
 K1, B = 1.2, 0.75
-# Documents of a shard and queries that meet it at once: they bound a task's memory.
-SHARD_DOCUMENTS = 16_000
-BLOCK_QUERIES = 16_000
+# Words of a shard, and terms of the queries that meet it at once: they bound a task's memory.
+SHARD_WORDS = 4_000_000
+QUERY_TERMS = 2_000_000
 BLOCK_DOCUMENTS = 32
+# Blocks that a query scores first; each further step takes twice as many.
 FIRST_BLOCKS = 4
+# Tasks that share the pairs of a shard and a block of queries.
+MOST_TASKS = 100_000
 
 
 def terms(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
@@ -39,10 +45,11 @@ def terms(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 class ShardIndex:
-    """Inverted index of one shard; ``mean`` is the average length of all documents."""
+    """Inverted index of documents given as ``terms`` results; ``mean`` is the average length of all documents."""
 
-    def __init__(self, ids: np.ndarray, texts: list[str | None], mean: float):
-        found = [terms(text) for text in texts]
+    ARRAYS = ("ids", "doc", "score", "start", "block", "most", "terms", "entry")
+
+    def __init__(self, ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray, int]], mean: float):
         # Documents that share their most frequent word stand together, which keeps bounds of blocks low.
         main = np.array([t[c.argmax()] if n else 0 for t, c, n in found])
         order = np.argsort(main, kind="stable")
@@ -64,7 +71,23 @@ class ShardIndex:
         self.most = np.maximum.reduceat(self.score, self.start[:-1]) if len(term) else self.score
         self.terms, first = np.unique(term[self.start[:-1]], return_index=True)
         self.entry = np.append(first, len(self.block))
-        self.blocks = -(-len(found) // BLOCK_DOCUMENTS)
+
+    def save(self, folder: str) -> str:
+        """Store the index in a new file and return its URI."""
+        stream, uri = create_file(folder, uuid.uuid4().hex)
+        with stream:
+            held = io.BytesIO()
+            np.savez(held, **{name: getattr(self, name) for name in self.ARRAYS})
+            stream.write(held.getbuffer())
+        return uri
+
+    @classmethod
+    def load(cls, uri: str) -> ShardIndex:
+        index = cls.__new__(cls)
+        with read_file(uri) as stream, np.load(io.BytesIO(stream.read())) as arrays:
+            for name in cls.ARRAYS:
+                setattr(index, name, arrays[name])
+        return index
 
     def top(self, query: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents, best first, ties by id; only scores above 0 count."""
@@ -73,25 +96,30 @@ class ShardIndex:
         here[here] = self.terms[at[here]] == query[here]
         at, weights = at[here], weights[here]
         entries, repeats = _ranges(self.entry[at], self.entry[at + 1])
-        weight, block = np.repeat(weights, repeats), self.block[entries]
-        bound = np.bincount(block, weight * self.most[entries], self.blocks)
-        best = np.argsort(-bound)[:FIRST_BLOCKS]
-        chosen = np.zeros(self.blocks, bool)
-        chosen[best] = True
-        scores = self._score(entries, weight, chosen[block])
-        least = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
-        rest = (bound >= least * (1 - 1e-12)) & ~chosen & (bound > 0)
-        if rest.any():
-            scores += self._score(entries, weight, rest[block])
-        least = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
-        hits = np.flatnonzero((scores >= least) & (scores > 0))
-        hits = hits[np.lexsort((self.ids[hits], -scores[hits]))][:k]
-        return self.ids[hits], scores[hits]
-
-    def _score(self, entries: np.ndarray, weight: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        entries, weight = entries[chosen], weight[chosen]
-        postings, repeats = _ranges(self.start[entries], self.start[entries + 1])
-        return np.bincount(self.doc[postings], np.repeat(weight, repeats) * self.score[postings], len(self.ids))
+        weight = np.repeat(weights, repeats)
+        bound = np.bincount(self.block[entries], weight * self.most[entries])
+        order = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound)]
+        place = np.zeros(len(bound), np.int64)
+        place[order] = np.arange(len(order))  # blocks without a term of the query have no entries
+        entry_place = place[self.block[entries]]
+        by_bound = np.argsort(entry_place, kind="stable")
+        entries, weight, entry_place = entries[by_bound], weight[by_bound], entry_place[by_bound]
+        ids, scores, least, done, width = np.empty(0, np.int64), np.empty(0), 0.0, 0, FIRST_BLOCKS
+        while done < len(order) and bound[order[done]] >= least * (1 - 1e-12):
+            first, last = np.searchsorted(entry_place, [done, done + width])
+            postings, lengths = _ranges(self.start[entries[first:last]], self.start[entries[first:last] + 1])
+            doc = self.doc[postings]
+            local = np.repeat(entry_place[first:last] - done, lengths) * BLOCK_DOCUMENTS + doc % BLOCK_DOCUMENTS
+            found = np.bincount(local, np.repeat(weight[first:last], lengths) * self.score[postings])
+            hits = np.flatnonzero(found > 0)
+            hits = hits[found[hits] >= least]
+            ids = np.append(ids, self.ids[order[done + hits // BLOCK_DOCUMENTS] * BLOCK_DOCUMENTS + hits % BLOCK_DOCUMENTS])
+            scores = np.append(scores, found[hits])
+            best = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[best], scores[best]
+            least = scores[-1] if len(scores) == k else 0.0
+            done, width = done + width, 2 * width
+        return ids, scores
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,34 +178,59 @@ def search(
         .agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
         .select("query_id", "terms.term", "terms.weight")
     )
-    shards = max(1, math.ceil(rows / SHARD_DOCUMENTS))
-    blocks = max(1, math.ceil(weighted.count() / BLOCK_QUERIES))
-
-    def one(key: str, parts: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
-
-    def each(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    dealt = docs.where("doc_id is not null").select("*", one("doc_id", shards).alias("shard"), each(blocks).alias("block"))
-    asked = weighted.select("*", one("query_id", blocks).alias("block"), each(shards).alias("shard"))
-
-    def run(held, wanted):
-        if not held.num_rows or not wanted.num_rows:
-            return RESULT.empty_table()
-        index = ShardIndex(held["doc_id"].to_numpy(), held["text"].to_pylist(), mean)
-        out = []
-        for at in range(wanted.num_rows):
-            query, weights = (wanted[c][at].values.to_numpy() for c in ("term", "weight"))
-            ids, scores = index.top(query, weights, k)
-            out.append(pa.table([np.full(len(ids), wanted["query_id"][at].as_py()), ids, scores], schema=RESULT))
-        return pa.concat_tables(out)
-
-    found = dealt.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
-        run, "query_id long, doc_id long, score double"
+    folder = run_folder(docs.sparkSession, "search")
+    length = weighted.agg(F.sum(F.size("term"))).first()[0] or 0
+    blocks = max(1, math.ceil(length / QUERY_TERMS))
+    of_block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
+
+    def index(batches):
+        held, ids, words = [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                ids.append(doc_id)
+                held.append(terms(text))
+                words += held[-1][2] + 1
+                if words > SHARD_WORDS:
+                    yield pa.RecordBatch.from_arrays([pa.array([ShardIndex(np.array(ids), held, mean).save(folder)])], ["shard"])
+                    held, ids, words = [], [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([ShardIndex(np.array(ids), held, mean).save(folder)])], ["shard"])
+
+    def store_queries(table):
+        stream, uri = create_file(folder, uuid.uuid4().hex)
+        with stream, pa.ipc.new_stream(stream, table.schema) as writer:
+            writer.write_table(table)
+        return pa.table({"block": table["block"][:1], "queries": [uri]})
+
+    def rank_all(batches):
+        name = shard = None
+        for batch in batches:
+            for wanted, queries in zip(batch["shard"].to_pylist(), batch["queries"].to_pylist()):
+                if wanted != name:
+                    name, shard = wanted, ShardIndex.load(wanted)
+                with read_file(queries) as stream, pa.ipc.open_stream(stream) as asked:
+                    for part in asked:
+                        yield from _answer(shard, part, k)
+
+    shards = materialize(docs.where("doc_id is not null").mapInArrow(index, "shard string"))
+    asked = materialize(
+        weighted.withColumn("block", of_block).groupBy("block").applyInArrow(store_queries, "block int, queries string")
+    )
+    # Each shard answers all blocks of queries; both are read from their files.
+    units = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, "block")
+    tasks = max(1, shards.count() * blocks)
+    found = units.repartition(min(tasks, MOST_TASKS), "shard", "block").sortWithinPartitions("shard").mapInArrow(
+        rank_all, "query_id long, doc_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
-RESULT = pa.schema([("query_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())])
+def _answer(shard: ShardIndex, queries: pa.RecordBatch, k: int):
+    """The k best documents of a shard for each query, a few queries at a time."""
+    term, weight = (queries[c] for c in ("term", "weight"))
+    for start in range(0, queries.num_rows, 1_000):
+        ids = queries["query_id"][start : start + 1_000].to_numpy()
+        best = [shard.top(term[start + i].values.to_numpy(), weight[start + i].values.to_numpy(), k) for i in range(len(ids))]
+        columns = np.repeat(ids, [len(docs) for docs, _ in best]), *(np.concatenate(side) for side in zip(*best))
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query_id", "doc_id", "score"])

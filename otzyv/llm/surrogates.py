@@ -132,6 +132,12 @@ def _syllables(script: str, digest: Column, places: tuple[int, ...]) -> Column:
     return F.concat(*(_pick(SYLLABLES[script], digest, i) for i in places))
 
 
+def _more(pieces: str, digest: Column, attempt: Column) -> Column:
+    """One more piece with every failed attempt, so that there are always enough surrogates."""
+    fresh = F.sha2(digest, 256)
+    return F.concat(*(F.when(attempt > i, _pick(pieces, fresh, 2 * i)).otherwise("") for i in range(15)))
+
+
 def _is_cyrillic(word: Column) -> Column:
     return word.rlike(r"\p{IsCyrillic}")
 
@@ -140,19 +146,19 @@ def _given(word: Column, gender: Column, key: str, digest: Column, attempt: Colu
     """A given name; a double one if the plain one is taken."""
     out = F.lit(None).cast("string")
     for script, sex in GIVEN:
-        second = F.when(attempt > 0, F.concat(F.lit("-"), F.initcap(_syllables(script, digest, (4, 7, 10, 13))))).otherwise("")
+        syllables = F.concat(_syllables(script, digest, (4, 7, 10, 13)), _more(SYLLABLES[script], digest, attempt - 1))
+        second = F.when(attempt > 0, F.concat(F.lit("-"), F.initcap(syllables))).otherwise("")
         fits = (_is_cyrillic(word) == (script == "cyrillic")) & (gender == sex)
         out = F.when(fits, F.concat(_by_initial(script, sex, key, word), second)).otherwise(out)
     return out
 
 
-def _family(stem: Column, digest: Column) -> Column:
+def _family(stem: Column, digest: Column, attempt: Column) -> Column:
     """A family name in lower case that takes the same endings as ``stem``."""
     end = F.when(stem.rlike("[сц]к$"), "нск").when(stem.rlike("([оеё]в|[иы]н)$"), "нов").otherwise("нко")
     places = (4, 7, 10, 13, 16)
-    return F.when(_is_cyrillic(stem), F.concat(_syllables("cyrillic", digest, places), end)).otherwise(
-        F.concat(_syllables("latin", digest, places), F.lit("n"))
-    )
+    cyrillic, latin = (F.concat(_syllables(s, digest, places), _more(SYLLABLES[s], digest, attempt)) for s in ("cyrillic", "latin"))
+    return F.when(_is_cyrillic(stem), F.concat(cyrillic, end)).otherwise(F.concat(latin, F.lit("n")))
 
 
 def _rest(text: Column, start: Column) -> Column:
@@ -181,7 +187,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     kind = F.substring_index(entity, ":", 1)
     value = _rest(entity, F.concat(kind, F.lit(":")))
     local, domain = F.substring_index(value, "@", 1), F.substring_index(F.substring_index(value, "@", -1), ".", 1)
-    email = F.concat(_like(local, digest), F.lit("@"), _like(domain, F.reverse(digest)), F.lit(".example.com"))
+    email = F.concat(_like(local, digest), _more("a b c d e f g h i j k l m n o p", digest, attempt), F.lit("@"), _like(domain, F.reverse(digest)), F.lit(".example.com"))
     address = F.concat_ws(".", *((_draw(digest, i, 254) + 1).cast("string") for i in (0, 3, 6, 9)))
     gender, name = F.substring_index(value, ":", 1), F.substring_index(value, ":", -1)
     drawn = (
@@ -189,7 +195,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         .when(kind == "host", address)
         .when(kind == "call", _like(value, digest))
         .when(kind == "card", _card(value, digest))
-        .when(kind == "family", _family(value, digest))
+        .when(kind == "family", _family(value, digest, attempt))
         .otherwise(F.concat_ws(":", gender, _given(name, gender, key, digest, attempt)))
     )
     return F.concat_ws(":", kind, drawn)
@@ -265,7 +271,9 @@ def _rename(phrase: Column, names: Column, key: str) -> Column:
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(entity, surrogate) for distinct identities ``entity``: no surrogate occurs twice or is itself an entity.
 
-    Entities whose surrogate collides draw again until none is left. Given names
+    Entities whose surrogate collides draw again until none is left. Addresses and
+    names grow with every attempt, so even many entities of one short form come to an
+    end; numbers keep their form, of which there are more than anyone uses. Given names
     are common to many people, so theirs may be real ones: entities have them in
     lower case, surrogates capitalised.
     """

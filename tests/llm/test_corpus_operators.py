@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,9 +143,7 @@ def test_archives_give_back_every_page(spark):
 
 
 def test_search_equals_full_scoring(docs, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 40)
-    monkeypatch.setattr(search, "BLOCK_QUERIES", 9)
-    monkeypatch.setattr(search, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(search, "QUERY_TERMS", 300)
     table = [(r.doc_id, Counter(re.findall(r"\w+", (r.text or "").lower()))) for r in docs.collect()]
     df = Counter(w for _, c in table for w in c)
     mean = sum(sum(c.values()) for _, c in table) / len(table)
@@ -156,15 +155,36 @@ def test_search_equals_full_scoring(docs, monkeypatch):
 
     got = defaultdict(list)
     for r in search.search(docs, docs.where("doc_id % 5 = 0 or doc_id is null"), k=6).orderBy("rank").collect():
-        got[r.query_id].append(r.score)
+        got[r.query_id].append((r.doc_id, r.score))
     for query_id, query in table:
         if query_id is not None and query_id % 5 == 0:
-            best = sorted((s for d, c in table if d is not None and (s := score(query, c)) > 0), reverse=True)[:6]
-            assert got[query_id] == pytest.approx(best)
+            best = sorted((-round(s, 9), d) for d, c in table if d is not None and (s := score(query, c)) > 0)[:6]
+            assert [(-round(s, 9), d) for d, s in got[query_id]] == best  # equal scores go to the smaller id
     assert None not in got
     assert search.search(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_pruned_search_of_a_shard_equals_full_scoring(monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(search, "FIRST_BLOCKS", 1)
+    draw = random.Random(6)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.7)) % 80}" for _ in range(draw.randint(1, 30))) for _ in range(400)] + ["", None]
+    found = [search.terms(text) for text in texts]
+    index = search.ShardIndex(np.arange(402), found, 15.0)
+    for _ in range(60):
+        query = np.unique(np.concatenate([found[draw.randrange(400)][0], search.terms("w1 unseen")[0]]))
+        weights = np.array([draw.random() for _ in query])
+        weight = dict(zip(query.tolist(), weights))
+        scores = {}
+        for doc, (words, counts, length) in enumerate(found):
+            norm = search.K1 * (1 - search.B + search.B * length / 15.0)
+            score = sum(weight[w] * c * (search.K1 + 1) / (c + norm) for w, c in zip(words.tolist(), counts.tolist()) if w in weight)
+            scores[doc] = score
+        ids, best = index.top(query, weights, 5)
+        assert best.tolist() == pytest.approx(sorted(filter(None, scores.values()), reverse=True)[:5])
+        assert best.tolist() == pytest.approx([scores[doc] for doc in ids.tolist()])
+
+
 # Made up for the test: no real people, addresses or numbers.
 PERSONAL = [
     (1, "Mail ann.b-1@site.org or ANN@site.org, call +1 (301) 555-0346."),
@@ -235,3 +255,14 @@ def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "surrogate", lambda e, k, a: wide(e, k, a).cast("string"))
     rows = surrogates.assign_surrogates(entities, "k").collect()
     assert len({r.surrogate for r in rows}) == 9 and not {r.surrogate for r in rows} & {r.entity for r in rows}
+
+
+def test_many_entities_of_a_short_form_get_distinct_surrogates(spark):
+    # Made up for the test: 2,000 addresses with few possible surrogates of their form.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [(f"mail:{a}@{b}.{end}",) for a in letters for b in letters for end in ("com", "org", "net")][:2000]
+    names = [(f"given:m:{a}{b}",) for a in letters for b in letters]
+    entities = spark.createDataFrame(mails + names, "entity string")
+    rows = surrogates.assign_surrogates(entities, "k").collect()
+    assert len({r.surrogate for r in rows}) == len(rows) == 2676
+    assert not {r.surrogate for r in rows} & {r.entity for r in rows}
