@@ -10,7 +10,6 @@ all documents, so the shards' best results merge into the exact overall ones.
 
 from __future__ import annotations
 
-import io
 import math
 import re
 import uuid
@@ -45,49 +44,53 @@ def terms(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 class ShardIndex:
-    """Inverted index of documents given as ``terms`` results; ``mean`` is the average length of all documents."""
+    """Inverted index of some documents; ``mean`` is the average length of all documents.
 
-    ARRAYS = ("ids", "doc", "score", "start", "block", "most", "terms", "entry")
+    Only counts are stored, as they are small; scores and bounds follow from them.
+    """
+
+    def __init__(self, ids, lengths, terms, holding, doc, count, mean: float):
+        self.ids, self.terms, self.doc = ids, terms, doc
+        self.stored = {"ids": ids, "lengths": lengths, "terms": terms, "holding": holding, "doc": doc, "count": count}
+        self.score = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / mean))
+        block = doc // BLOCK_DOCUMENTS
+        firsts = np.cumsum(holding) - holding  # where the postings of each term begin
+        new = np.ones(len(doc), bool)
+        new[1:] = block[1:] != block[:-1]
+        new[firsts] = True
+        self.start = np.append(np.flatnonzero(new), len(doc))
+        self.block = block[self.start[:-1]]
+        self.most = np.maximum.reduceat(self.score, self.start[:-1]) if len(doc) else self.score
+        self.entry = np.append(np.searchsorted(self.start[:-1], firsts), len(self.block))
 
-    def __init__(self, ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray, int]], mean: float):
+    @classmethod
+    def build(cls, ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray, int]], mean: float) -> ShardIndex:
+        """The index of documents given as ``terms`` results."""
         # Documents that share their most frequent word stand together, which keeps bounds of blocks low.
         main = np.array([t[c.argmax()] if n else 0 for t, c, n in found])
         order = np.argsort(main, kind="stable")
-        self.ids = ids[order]
         found = [found[i] for i in order]
         sizes = [len(t) for t, _, _ in found]
-        term = np.concatenate([t for t, _, _ in found])
-        count = np.concatenate([c for _, c, _ in found]).astype(np.float64)
-        length = np.repeat([n for _, _, n in found], sizes)
-        doc = np.repeat(np.arange(len(found), dtype=np.int32), sizes)
-        by_term = np.argsort(term, kind="stable")
-        term, self.doc = term[by_term], doc[by_term]
-        self.score = (count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean)))[by_term]
-        block = self.doc // BLOCK_DOCUMENTS
-        new = np.ones(len(term), bool)
-        new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
-        self.start = np.append(np.flatnonzero(new), len(term))
-        self.block = block[self.start[:-1]]
-        self.most = np.maximum.reduceat(self.score, self.start[:-1]) if len(term) else self.score
-        self.terms, first = np.unique(term[self.start[:-1]], return_index=True)
-        self.entry = np.append(first, len(self.block))
+        by_term = np.argsort(term := np.concatenate([t for t, _, _ in found]), kind="stable")
+        doc = np.repeat(np.arange(len(found), dtype=np.int32), sizes)[by_term]
+        count = np.concatenate([c for _, c, _ in found])[by_term]
+        terms, holding = np.unique(term[by_term], return_counts=True)
+        # Most counts fit into one byte.
+        small = np.min_scalar_type(int(count.max(initial=0)))
+        return cls(ids[order], np.array([n for _, _, n in found]), terms, holding.astype(np.int32), doc, count.astype(small), mean)
 
     def save(self, folder: str) -> str:
         """Store the index in a new file and return its URI."""
         stream, uri = create_file(folder, uuid.uuid4().hex)
-        with stream:
-            held = io.BytesIO()
-            np.savez(held, **{name: getattr(self, name) for name in self.ARRAYS})
-            stream.write(held.getbuffer())
+        with stream, pa.CompressedOutputStream(stream, "zstd") as packed:
+            for array in self.stored.values():
+                np.lib.format.write_array(packed, array)
         return uri
 
     @classmethod
-    def load(cls, uri: str) -> ShardIndex:
-        index = cls.__new__(cls)
-        with read_file(uri) as stream, np.load(io.BytesIO(stream.read())) as arrays:
-            for name in cls.ARRAYS:
-                setattr(index, name, arrays[name])
-        return index
+    def load(cls, uri: str, mean: float) -> ShardIndex:
+        with read_file(uri) as stream, pa.CompressedInputStream(stream, "zstd") as packed:
+            return cls(*(np.lib.format.read_array(packed) for _ in range(6)), mean)
 
     def top(self, query: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents, best first, ties by id; only scores above 0 count."""
@@ -191,10 +194,10 @@ def search(
                 held.append(terms(text))
                 words += held[-1][2] + 1
                 if words > SHARD_WORDS:
-                    yield pa.RecordBatch.from_arrays([pa.array([ShardIndex(np.array(ids), held, mean).save(folder)])], ["shard"])
+                    yield pa.RecordBatch.from_arrays([pa.array([ShardIndex.build(np.array(ids), held, mean).save(folder)])], ["shard"])
                     held, ids, words = [], [], 0
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array([ShardIndex(np.array(ids), held, mean).save(folder)])], ["shard"])
+            yield pa.RecordBatch.from_arrays([pa.array([ShardIndex.build(np.array(ids), held, mean).save(folder)])], ["shard"])
 
     def store_queries(table):
         stream, uri = create_file(folder, uuid.uuid4().hex)
@@ -207,7 +210,7 @@ def search(
         for batch in batches:
             for wanted, queries in zip(batch["shard"].to_pylist(), batch["queries"].to_pylist()):
                 if wanted != name:
-                    name, shard = wanted, ShardIndex.load(wanted)
+                    name, shard = wanted, ShardIndex.load(wanted, mean)
                 with read_file(queries) as stream, pa.ipc.open_stream(stream) as asked:
                     for part in asked:
                         yield from _answer(shard, part, k)

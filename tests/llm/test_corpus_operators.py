@@ -164,13 +164,14 @@ def test_search_equals_full_scoring(docs, monkeypatch):
     assert search.search(docs.limit(0), docs.limit(0)).count() == 0
 
 
-def test_pruned_search_of_a_shard_equals_full_scoring(monkeypatch):
+def test_pruned_search_of_a_shard_equals_full_scoring(monkeypatch, scratch_dir):
     monkeypatch.setattr(search, "BLOCK_DOCUMENTS", 4)
     monkeypatch.setattr(search, "FIRST_BLOCKS", 1)
     draw = random.Random(6)
     texts = [" ".join(f"w{int(draw.paretovariate(0.7)) % 80}" for _ in range(draw.randint(1, 30))) for _ in range(400)] + ["", None]
     found = [search.terms(text) for text in texts]
-    index = search.ShardIndex(np.arange(402), found, 15.0)
+    index = search.ShardIndex.build(np.arange(402), found, 15.0)
+    index = search.ShardIndex.load(index.save(f"file://{scratch_dir}"), 15.0)
     for _ in range(60):
         query = np.unique(np.concatenate([found[draw.randrange(400)][0], search.terms("w1 unseen")[0]]))
         weights = np.array([draw.random() for _ in query])
