@@ -111,7 +111,7 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenise all documents into packed rows of equal length; lists what each row holds."""
-    return packing.pack_tokens(documents(spark, data_dir), vocabulary()).drop("file")
+    return packing.pack_tokens(documents(spark, data_dir), vocabulary())
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
