@@ -1,9 +1,8 @@
 """Streaming jobs that keep keyed tables current: dictionaries and counts.
 
-Each keeps a versioned table (see :mod:`otzyv.streaming.tables`): version
-*n* merges micro-batch *n* into version *n-1*, so a replayed batch rewrites
-the same version and nothing is applied twice. Tables are sized by the
-vocabulary, which grows far more slowly than the corpus.
+Each keeps a merged table (see :mod:`otzyv.streaming.tables`): version *n*
+holds what micro-batch *n* brings, so a batch costs what it changes, a replayed
+batch writes the same version again and nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from otzyv.sources.ingest import (
 )
 from otzyv.streaming.documents import is_review, start_foreach_batch
 from otzyv.streaming.sources import DEFAULT_FILES_PER_TRIGGER, read_stream, state_on_disk
-from otzyv.streaming.tables import read_latest_version, read_version, write_snapshot, write_version
+from otzyv.streaming.tables import merge_version, read_merged, write_snapshot
 
 WORD_FREQ = T.StructType([T.StructField("word", T.StringType()), T.StructField("freq", T.DoubleType())])
 
@@ -51,9 +50,25 @@ HOURLY_COUNTS = T.StructType(
 )
 
 
-def _merge_into(spark: SparkSession, table_dir: str, schema: T.StructType, batch_id: int, merge) -> None:
-    previous = read_version(spark, table_dir, batch_id - 1, schema)
-    write_version(merge(previous), table_dir, batch_id)
+def latest_page_wins(rows: DataFrame) -> DataFrame:
+    """One row per word, from its highest page."""
+    best = rows.groupBy("word").agg(F.max_by(F.struct("freq", "page_id"), "page_id").alias("_b"))
+    return best.select("word", "_b.freq", "_b.page_id")
+
+
+def add_frequencies(rows: DataFrame) -> DataFrame:
+    """One row per word with the sum of its frequencies."""
+    return rows.groupBy("word").agg(F.sum("freq").alias("freq"))
+
+
+def add_counts(rows: DataFrame) -> DataFrame:
+    """One row per token with its occurrences and documents added up."""
+    return rows.groupBy("token").agg(*(F.sum(c).cast("long").alias(c) for c in ("occurrences", "documents")))
+
+
+def highest_counts(rows: DataFrame) -> DataFrame:
+    """One row per shop and hour with its latest count; counts only grow."""
+    return rows.groupBy("shop_id", "hour_start").agg(F.max("reviews").alias("reviews"))
 
 
 # ---------------------------------------------------------------- HTML dictionary
@@ -78,19 +93,14 @@ def start_html_dictionary(
         rows = html_tables.row_frequency(html_tables.extract_table_rows(pages))
         page_words = html_tables.page_dictionary(rows).select("word", "freq", "page_id")
 
-        def merge(previous: DataFrame) -> DataFrame:
-            both = previous.unionByName(page_words)
-            best = both.groupBy("word").agg(F.max_by(F.struct("freq", "page_id"), "page_id").alias("_b"))
-            return best.select("word", "_b.freq", "_b.page_id")
-
-        _merge_into(spark, table, PAGE_WORDS, batch_id, merge)
+        merge_version(page_words, table, batch_id, PAGE_WORDS, latest_page_wins)
 
     stream = read_stream(spark, page_source, "dict_pages", max_files_per_trigger)
     return start_foreach_batch(stream, process, f"{state_dir}/checkpoint", "html_dictionary", available_now)
 
 
 def html_dictionary_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_latest_version(spark, f"{state_dir}/dictionary", PAGE_WORDS).select("word", "freq")
+    return read_merged(spark, f"{state_dir}/dictionary", PAGE_WORDS, latest_page_wins).select("word", "freq")
 
 
 # ---------------------------------------------------------------- frequency dictionary
@@ -115,17 +125,14 @@ def start_frequency_dictionary(
         write_snapshot(quarantine, quarantine.select("source"), f"{state_dir}/quarantine", batch_id)
         sums = frequency.collapse_frequencies(frequency.drop_stop_word_rows(rows), how="sum")
 
-        def merge(previous: DataFrame) -> DataFrame:
-            return previous.unionByName(sums).groupBy("word").agg(F.sum("freq").alias("freq"))
-
-        _merge_into(spark, table, WORD_FREQ, batch_id, merge)
+        merge_version(sums.select("word", "freq"), table, batch_id, WORD_FREQ, add_frequencies)
 
     stream = read_stream(spark, line_source, "freq_lines", max_files_per_trigger)
     return start_foreach_batch(stream, process, f"{state_dir}/checkpoint", "frequency_dictionary", available_now)
 
 
 def frequency_dictionary_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_latest_version(spark, f"{state_dir}/dictionary", WORD_FREQ)
+    return read_merged(spark, f"{state_dir}/dictionary", WORD_FREQ, add_frequencies)
 
 
 # ---------------------------------------------------------------- token counts
@@ -153,17 +160,7 @@ def start_token_counts(
         )
         counts = vocabulary.review_vocabulary(tokens.prepare_tokens(docs, lexicon))
 
-        def merge(previous: DataFrame) -> DataFrame:
-            return (
-                previous.unionByName(counts)
-                .groupBy("token")
-                .agg(
-                    F.sum("occurrences").cast("long").alias("occurrences"),
-                    F.sum("documents").cast("long").alias("documents"),
-                )
-            )
-
-        _merge_into(spark, table, TOKEN_COUNTS, batch_id, merge)
+        merge_version(counts.select(*TOKEN_COUNTS.names), table, batch_id, TOKEN_COUNTS, add_counts)
 
     stream = read_stream(spark, review_source, "review_lines", max_files_per_trigger).dropDuplicates(["line_id"])
     with state_on_disk(spark):
@@ -171,7 +168,7 @@ def start_token_counts(
 
 
 def token_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_latest_version(spark, f"{state_dir}/counts", TOKEN_COUNTS)
+    return read_merged(spark, f"{state_dir}/counts", TOKEN_COUNTS, add_counts)
 
 
 # ---------------------------------------------------------------- hourly review counts
@@ -200,11 +197,7 @@ def start_hourly_review_counts(
     changed_hours = hourly.select("shop_id", F.col("w.start").alias("hour_start"), "reviews")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        def merge(previous: DataFrame) -> DataFrame:
-            kept = previous.join(batch, ["shop_id", "hour_start"], "left_anti")
-            return kept.unionByName(batch.select(*HOURLY_COUNTS.names))
-
-        _merge_into(spark, table, HOURLY_COUNTS, batch_id, merge)
+        merge_version(batch.select(*HOURLY_COUNTS.names), table, batch_id, HOURLY_COUNTS, highest_counts)
 
     writer = (
         changed_hours.writeStream.outputMode("update")
@@ -218,4 +211,4 @@ def start_hourly_review_counts(
 
 
 def hourly_review_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_latest_version(spark, f"{state_dir}/counts", HOURLY_COUNTS)
+    return read_merged(spark, f"{state_dir}/counts", HOURLY_COUNTS, highest_counts)

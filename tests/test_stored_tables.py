@@ -10,7 +10,7 @@ from otzyv.operators.joins import replace_tokens
 from otzyv.operators.ordinal import with_ordinal
 from otzyv.operators.tokens import alphabet_tokens
 from otzyv.plans import dictionary_jobs, model_jobs
-from otzyv.streaming import documents, tables
+from otzyv.streaming import dictionaries, documents, tables
 
 
 def _words(spark, rows):
@@ -60,6 +60,25 @@ def test_nested_table_keeps_outer_cells_links_and_order():
     assert html_tables.parse_table_rows(page) == [(["a in ner", "b"], True), (["in", "ner"], True), (["c", "d"], False)]
 
 
+def test_rows_of_the_class_hold_nested_tables():
+    page = '<table><tr class="morf"><td>a<table><tr><td>in<td>ner</table></td><td>b</td></tr></table>'
+    assert html_tables.parse_table_rows(page) == [(["in", "ner"], False)]
+
+
+def test_merged_table_stores_what_each_batch_brings(spark, scratch_dir):
+    add, schema = dictionaries.add_frequencies, dictionaries.WORD_FREQ
+    for version in range(18):
+        batch = _words(spark, [(f"w{version}", 1.0), ("all", 2.0)])
+        tables.merge_version(batch, scratch_dir, version, schema, add)
+        if version in (3, 9):  # a batch that runs again after a failure
+            tables.merge_version(batch, scratch_dir, version, schema, add)
+    now = {r.word: r.freq for r in tables.read_merged(spark, scratch_dir, schema, add).collect()}
+    assert now == {"all": 36.0} | {f"w{i}": 1.0 for i in range(18)}
+    assert tables.covering_versions(17) == [17, 16, 15]
+    sizes = [tables.read_version(spark, scratch_dir, version, schema).count() for version in range(18)]
+    assert sizes == [2, 2, 2, 5] * 3 + [2, 2, 2, 17, 2, 2]
+
+
 def test_scores_of_stored_classifier(spark, scratch_dir):
     texts = [(i, ["good", "shop"] if i % 2 else ["bad", "shop", "slow"]) for i in range(40)]
     docs = spark.createDataFrame(texts, "line_id long, tokens array<string>")
