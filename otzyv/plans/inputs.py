@@ -53,16 +53,19 @@ def classifier_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.prepare_tokens(docs, lexicon(spark, data_dir))
 
 
-def correction_inputs(spark: SparkSession, data_dir: str):
-    """Dictionary, its alphabet and the alphabet-filtered tokens of every document."""
-    dictionary = spelling_dictionary(spark, data_dir)
+def correction_inputs(spark: SparkSession, data_dir: str, dictionary: DataFrame | None = None):
+    """Dictionary, its alphabet and the alphabet-filtered tokens of every document.
+
+    Without a ``dictionary`` of ``word, freq`` the stored spelling dictionary is taken.
+    """
+    dictionary = spelling_dictionary(spark, data_dir) if dictionary is None else dictionary
     alphabet = spelling.collect_alphabet(dictionary)
     docs = documents(spark, data_dir).select("line_id", "batch", "doc_no", "shop_id", "text")
     return dictionary, alphabet, tokens.alphabet_tokens(docs, alphabet)
 
 
-def unknown(spark: SparkSession, data_dir: str):
-    dictionary, alphabet, token_docs = correction_inputs(spark, data_dir)
+def unknown(spark: SparkSession, data_dir: str, dictionary: DataFrame | None = None):
+    dictionary, alphabet, token_docs = correction_inputs(spark, data_dir, dictionary)
     return dictionary, alphabet, token_docs, spelling.unknown_tokens(token_docs, dictionary)
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from otzyv.operators import evaluation, features, labels, models, neighbours, skip_gram, tokens
 from otzyv.plans import inputs
+from otzyv.plans.dictionary_jobs import build_frequency_dictionary
+from otzyv.plans.ingest_jobs import store_line_tables
+from otzyv.plans.spelling_jobs import normalize_reviews
 from otzyv.plans.storage import materialize, run_folder, write_table
 
 
@@ -96,14 +99,16 @@ def predict_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fit_classifier(spark: SparkSession, data_dir: str, docs: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Labelled examples of ``docs`` with features and side, and the models fitted on the training side."""
+def _fit_classifier(
+    spark: SparkSession, data_dir: str, docs: DataFrame, out: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Features of ``docs``, their labelled examples with features and side, and the models of the training side."""
     token_docs = materialize(
         tokens.prepare_tokens(docs.select("line_id", "text"), inputs.lexicon(spark, data_dir))
     )
-    feats = features.mean_token_vectors(token_docs, _store_vectors(token_docs, out), skip_gram.VECTOR_SIZE)
+    feats = materialize(features.mean_token_vectors(token_docs, _store_vectors(token_docs, out), skip_gram.VECTOR_SIZE))
     examples = _examples(labels.align_reviews_labels(docs, inputs.labels(spark, data_dir)), feats)
-    return examples, models.fit_aspect_models(examples.where(F.col("side") == "train"))
+    return feats, examples, models.fit_aspect_models(examples.where(F.col("side") == "train"))
 
 
 def classify(
@@ -121,7 +126,12 @@ def classify(
     Per-threshold metrics and curve areas are written under ``out_dir``.
     """
     out = out_dir or run_folder(spark, "classifier")
-    examples, fitted = _fit_classifier(spark, data_dir, docs, out)
+    _, examples, fitted = _fit_classifier(spark, data_dir, docs, out)
+    return _evaluate(examples, fitted, score, out)
+
+
+def _evaluate(examples: DataFrame, fitted: DataFrame, score: str, out: str) -> DataFrame:
+    """Write the metrics of the test side under ``out``; counts and curve areas per aspect."""
     predictions = models.predict_aspects(examples.where(F.col("side") == "test"), fitted)
     scored = predictions.select("aspect", F.col(score).alias("score"), "label")
     confusion = materialize(evaluation.confusion_by_threshold(scored))
@@ -150,8 +160,6 @@ def score_aspect_probabilities(spark: SparkSession, data_dir: str, out_dir: str
 
 def clean_then_classify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The classifier chain over the spell-corrected corpus instead of the raw text."""
-    from otzyv.plans.spelling_jobs import normalize_reviews
-
     out = out_dir or run_folder(spark, "clean_then_classify")
     corpus = normalize_reviews(spark, data_dir, f"{out}/normalized")
     return classify(spark, data_dir, corpus, "score", f"{out}/classifier")
@@ -216,7 +224,7 @@ def choose_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each threshold gives the training examples their highest F1. It is stored beside the aspect's model.
     """
     out = out_dir or run_folder(spark, "thresholds")
-    examples, fitted = _fit_classifier(spark, data_dir, inputs.documents(spark, data_dir), out)
+    _, examples, fitted = _fit_classifier(spark, data_dir, inputs.documents(spark, data_dir), out)
     sides = examples.select("line_id", "side").distinct()
     scored = materialize(models.predict_aspects(examples.where(F.col("label").isin(0.0, 1.0)), fitted).join(sides, "line_id"))
     report = write_table(evaluation.best_thresholds(scored), f"{out}/thresholds")
@@ -248,3 +256,33 @@ def backtest_aspect_models(spark: SparkSession, data_dir: str, out_dir: str | No
     stored = materialize(aligned.join(feats, "line_id"))
     examples = labels.aspect_examples(stored, carry=["exported_at", "loaded_at", "features"])
     return write_table(evaluation.monthly_backtest(examples, models.fit_aspect_models, models.predict_aspects), f"{out}/report")
+
+
+def run_from_text_files(
+    spark: SparkSession, root: str, lexicon: DataFrame, out_dir: str | None = None, escaped: bool = False
+) -> DataFrame:
+    """The whole chain from the text files below ``root``: file, doc_no, text, labels, predicted.
+
+    Frequency lists make the dictionary that corrects the reviews, and the corrected
+    reviews train the aspect models. Documents without valid labels have null labels;
+    ``predicted`` lists the aspects with a probability above 0.5. The dictionary, the corpus
+    and the models' metrics are written under ``out_dir``.
+    """
+    out = out_dir or run_folder(spark, "text_programs")
+    tables = store_line_tables(
+        spark, root, lexicon, f"{out}/tables", escaped, ["review_lines", "label_lines", "freq_lines"]
+    )
+    dictionary = build_frequency_dictionary(spark, tables, f"{out}/dictionary").select("word", "freq")
+    corpus = normalize_reviews(spark, tables, f"{out}/normalized", dictionary)
+    feats, examples, fitted = _fit_classifier(spark, tables, corpus, f"{out}/classifier")
+    _evaluate(examples, fitted, "score", f"{out}/classifier")
+    order = {name: place for place, name in enumerate(labels.ASPECTS)}
+    rows = sorted(fitted.collect(), key=lambda row: (order.get(row["aspect"], len(order)), len(row["aspect"]), row["aspect"]))
+    positive = [
+        F.when(models.dot(F.col("features"), F.array(*map(F.lit, row["coefficients"]))) > 0, F.lit(row["aspect"])) for row in rows
+    ]
+    predicted = F.array_compact(F.array(*positive, F.lit(None).cast("string"))).alias("predicted")
+    found = inputs.labels(spark, tables).select("batch", "doc_no", "labels")
+    return corpus.join(feats.select("line_id", predicted), "line_id").join(found, ["batch", "doc_no"], "left").select(
+        F.col("batch").alias("file"), "doc_no", "text", "labels", "predicted"
+    )

@@ -59,6 +59,8 @@ DICT_PAGES = T.StructType(
     ]
 )
 
+SEARCHES = T.StructType([T.StructField("search_id", T.LongType()), T.StructField("value", T.StringType())])
+
 SCHEMAS = {
     "review_lines": REVIEW_LINES,
     "label_lines": LABEL_LINES,
@@ -66,6 +68,7 @@ SCHEMAS = {
     "spell_lines": SPELL_LINES,
     "lexicon": LEXICON,
     "dict_pages": DICT_PAGES,
+    "searches": SEARCHES,
 }
 
 
