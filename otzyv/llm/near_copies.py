@@ -5,6 +5,10 @@ meet in a bucket, and every pair that meets is verified on its full n-gram sets.
 Equal texts are joined as one. Large buckets are split into parts and the pairs
 of parts spread over tasks, which return counts of links and one spanning edge
 per document, never the pairs. So a group of many copies costs no pair rows.
+
+Counting links takes every pair of a bucket. Where only the groups are wanted,
+documents are compared with one representative first and only those not yet
+joined to it with others, so the work grows about in line with a group's size.
 """
 
 from __future__ import annotations
@@ -124,6 +128,53 @@ def _link_unit(threshold: float):
     return run
 
 
+def _group_unit(threshold: float):
+    """A function that joins the members of one bucket part to groups, each named by its smallest member."""
+    reach = 1 - threshold + 1e-9
+
+    def run(table):
+        table = table.sort_by("class")
+        ids = table["class"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in table["grams"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        member = np.zeros(codes.max() + 1, bool)
+        sets = np.split(codes, np.cumsum(sizes)[:-1])
+
+        def distances(one, others):
+            """Jaccard distances of a document to others."""
+            if not len(others):
+                return np.zeros(0)
+            member[sets[one]] = True
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            common = np.add.reduceat(member[np.concatenate([sets[i] for i in others])], starts, dtype=np.int64)
+            member[sets[one]] = False
+            return 1 - common / (sizes[one] + sizes[others] - common)
+
+        root = ids.copy()
+        far = np.zeros(len(ids))  # distance to the first member of the present group
+        rest = np.arange(len(ids))
+        while len(rest) > 1:
+            first, rest = rest[0], rest[1:]
+            far[rest] = distances(first, rest)
+            near = far[rest] <= reach
+            waiting, rest = list(rest[near]), rest[~near]
+            root[waiting] = ids[first]
+            while waiting and len(rest):
+                one = waiting.pop()
+                # Jaccard distance is a metric: others are too far away to be linked.
+                possible = rest[np.abs(far[rest] - far[one]) <= reach]
+                new = possible[distances(one, possible) <= reach]
+                if len(new):
+                    root[new] = ids[first]
+                    waiting.extend(new)
+                    rest = np.setdiff1d(rest, new, assume_unique=True)
+        joined = np.flatnonzero(root != ids)
+        return pa.table({"class": ids[joined], "root": root[joined]})
+
+    return run
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root): every node of ``edges`` (a, b) with the smallest node it is connected to.
 
@@ -146,23 +197,11 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def similar_documents(
-    docs: DataFrame,
-    threshold: float = THRESHOLD,
-    n: int = N_GRAM,
-    recall: float = RECALL,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """One row per row of ``docs``: doc_id, ``class_id`` and ``n_links``.
+def _meet(docs: DataFrame, threshold: float, n: int, recall: float, id_col: str, text_col: str):
+    """What both forms of the join start from: (read, signed, classes, placed).
 
-    Two documents are linked if their sets of word n-grams have a Jaccard
-    similarity of at least ``threshold``; ``n_links`` counts a document's links,
-    equal texts included. ``class_id`` is the smallest id that links lead to.
-    Texts of fewer than ``n`` words are one n-gram. Null, empty and blank texts
-    link to nothing. Repeated rows are copies of each other; an empty table gives
-    no rows. Ids must be whole numbers; rows without one link to nothing and have
-    no class. Other columns are not read.
+    The documents as read; their text digests; one row per different text; and
+    the texts that share a bucket with others, with the part of it they are in.
     """
     bands, rows = choose_bands(threshold, recall)
     read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -188,20 +227,53 @@ def similar_documents(
         banded.groupBy("band", "key")
         .agg(
             F.count("*").alias("members"),
+            F.min("class").alias("first"),
             F.sum("size").alias("grams"),
             F.sum(F.xxhash64("class").cast("decimal(38,0)")).alias("who"),
         )
         .where("members > 1")
         # Buckets with the same members: the first band is enough.
-        .groupBy("members", "grams", "who")
+        .groupBy("members", "grams", "who", "first")
         .agg(F.min(F.struct("band", "key")).alias("bucket"))
-        .select("bucket.*", F.ceil(F.col("grams") / PART_N_GRAMS).cast("int").alias("parts"))
+        .select("bucket.*", "first", F.ceil(F.col("grams") / PART_N_GRAMS).cast("int").alias("parts"))
     )
     part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    placed = materialize(banded.join(buckets, ["band", "key"]).select("class", "copies", "band", "key", "parts", part.alias("part")))
+    placed = materialize(
+        banded.join(buckets, ["band", "key"]).select(
+            "class", "copies", "size", "band", "key", "first", "parts", part.alias("part")
+        )
+    )
+    return read, signed, classes, placed
 
-    def full_sets():
-        signer = Signer(bands, rows)
+
+def _full_sets(read: DataFrame, wanted: DataFrame, function, schema: str) -> DataFrame:
+    """``function`` applied to the ids and texts of the classes in ``wanted``."""
+    wanted = wanted.select(F.col("class").alias("doc_id")).distinct()
+    return map_columns(read.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), function, schema)
+
+
+def similar_documents(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    n: int = N_GRAM,
+    recall: float = RECALL,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row per row of ``docs``: doc_id, ``class_id`` and ``n_links``.
+
+    Two documents are linked if their sets of word n-grams have a Jaccard
+    similarity of at least ``threshold``; ``n_links`` counts a document's links,
+    equal texts included. ``class_id`` is the smallest id that links lead to.
+    Texts of fewer than ``n`` words are one n-gram. Null, empty and blank texts
+    link to nothing. Repeated rows are copies of each other; an empty table gives
+    no rows. Ids must be whole numbers; rows without one link to nothing and have
+    no class. Other columns are not read.
+    """
+    read, signed, classes, placed = _meet(docs, threshold, n, recall, id_col, text_col)
+
+    def signed_sets():
+        signer = Signer(*choose_bands(threshold, recall))
 
         def run(ids, texts):
             sets = [n_grams(text, n) for text in texts]
@@ -209,9 +281,7 @@ def similar_documents(
 
         return run
 
-    wanted = placed.select(F.col("class").alias("doc_id")).distinct()
-    texts = read.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = map_columns(texts, full_sets, "class long, keys binary, grams binary")
+    sets = _full_sets(read, placed, signed_sets, "class long, keys binary, grams binary")
     units = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "class", "copies", "band", "key", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
     )
@@ -232,10 +302,61 @@ def similar_documents(
     )
 
 
+def near_copy_groups(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    n: int = N_GRAM,
+    recall: float = RECALL,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The doc_id and ``class_id`` of :func:`similar_documents`, without counting links.
+
+    Every part of a bucket is grouped together with the bucket's first member.
+    Where that leaves members of a large bucket outside the first one's group,
+    these also meet the other parts.
+    """
+    read, signed, classes, placed = _meet(docs, threshold, n, recall, id_col, text_col)
+
+    def plain_sets():
+        return lambda ids, texts: (ids, [n_grams(text, n).tobytes() for text in texts])
+
+    def grouped(units, *keys):
+        sets = _full_sets(read, units, plain_sets, "class long, grams binary")
+        found = units.join(sets, "class").groupBy("band", "key", *keys).applyInArrow(_group_unit(threshold), "class long, root long")
+        return found.select(F.col("class").alias("a"), F.col("root").alias("b"))
+
+    def numbers(count):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    own = placed.select("class", "band", "key", "part")
+    firsts = placed.where("class = first and parts > 1").select("class", "band", "key", numbers("parts").alias("part"))
+    roots = components(grouped(own.union(firsts).distinct(), "part"))
+
+    split = placed.where("parts > 1").join(roots, F.col("class") == F.col("node"), "left")
+    split = materialize(split.withColumn("root", F.coalesce("root", "class")).drop("node"))
+    main = split.where("class = first").select("band", "key", F.col("root").alias("main"))
+    apart = split.join(main, ["band", "key"]).where("root <> main")
+    rest = apart.groupBy("band", "key").agg(F.ceil(F.sum("size") / PART_N_GRAMS).cast("int").alias("slices"))
+    split = split.join(rest, ["band", "key"])
+    slice_of = F.pmod(F.xxhash64("class", F.lit(SEED)), F.col("slices")).cast("int")
+    moving = apart.join(rest, ["band", "key"]).select("class", "band", "key", numbers("parts").alias("part"), slice_of.alias("slice"))
+    staying = split.select("class", "band", "key", "part", numbers("slices").alias("slice"))
+    late = materialize(moving.union(staying).distinct())
+    if not late.isEmpty():
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = components(grouped(late, "part", "slice").union(known))
+
+    described = classes.select("digest", "class").join(roots, F.col("class") == F.col("node"), "left")
+    return signed.select("doc_id", "digest").join(described, "digest", "left").select(
+        "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "class", "doc_id")).alias("class_id")
+    )
+
+
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents that have a near copy of smaller class id; all columns stay.
 
     Rows with equal ids count as one document and stay together; rows without an id stay.
     """
-    extra = similar_documents(docs, id_col=id_col, **options).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy"))
+    extra = near_copy_groups(docs, id_col=id_col, **options).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy"))
     return docs.join(extra, F.col(id_col) == F.col("_copy"), "left_anti")

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,10 +61,41 @@ def test_near_copies_equal_brute_force(docs, monkeypatch):
     expected = sorted(((doc, root[doc], links[i]) for i, (doc, _) in enumerate(rows)), key=str)
     got = near_copies.similar_documents(docs).collect()
     assert sorted(((r.doc_id, r.class_id, r.n_links) for r in got), key=str) == expected
+    grouped = near_copies.near_copy_groups(docs).collect()
+    assert sorted(map(tuple, grouped), key=str) == sorted(((doc, root) for doc, root, _ in expected), key=str)
     kept = near_copies.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {None} | {c for _, c, _ in expected if c is not None}
     assert near_copies.similar_documents(docs.limit(0)).count() == 0
+    assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_chained_copies_in_split_buckets_form_one_group(spark, monkeypatch):
+    """Each made-up text shares words with the next ones only, so groups hang together by links across parts."""
+    monkeypatch.setattr(near_copies, "PART_N_GRAMS", 300)
+    words = [f"w{i}" for i in range(220)]
+    chain = [(i, " ".join(words[4 * i : 4 * i + 100])) for i in range(30)]
+    other = [(100 + i, " ".join([*words[:60], *(f"v{i + j}" for j in range(40))])) for i in range(12)]
+    docs = spark.createDataFrame(chain + other, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.class_id for r in near_copies.near_copy_groups(docs).collect()}
+    assert got == {doc: 0 if doc < 100 else 100 for doc, _ in chain + other}
+    assert got == {r.doc_id: r.class_id for r in near_copies.similar_documents(docs).collect()}
+
+
+def test_groups_of_a_bucket_equal_all_pairs():
+    draw = np.random.default_rng(5)
+    sets = [np.unique(draw.integers(0, 26, 24)).astype(np.uint64) for _ in range(150)]
+    root = list(range(150))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            common = len(np.intersect1d(a, b))
+            if common >= 0.7 * (len(a) + len(b) - common):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    table = pa.table({"class": range(150), "grams": [s.tobytes() for s in sets]})
+    got = near_copies._group_unit(0.7)(table)
+    joined = dict(zip(got["class"].to_pylist(), got["root"].to_pylist()))
+    assert [joined.get(i, i) for i in range(150)] == root and 1 < len(set(root)) < 150
 
 
 def test_bands_reach_the_recall():
