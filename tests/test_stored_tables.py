@@ -40,16 +40,25 @@ def test_failed_read_raises_and_stores_nothing(spark, scratch_dir, monkeypatch):
     assert tables.latest_version(spark, f"{scratch_dir}/d") == 0
 
 
-def test_store_is_read_by_touched_buckets_only(spark, scratch_dir):
-    lines = spark.createDataFrame([(i, f"file{i % 9}") for i in range(90)], "line_id long, batch string")
-    documents.append_to_store(lines, f"{scratch_dir}/lines")
-    one = lines.where("batch = 'file3'").select("batch")
-    read = documents.lines_of_files(spark, f"{scratch_dir}/lines", lines.schema, one)
-    assert {r.line_id for r in read.collect()} == set(range(3, 90, 9))
-    plan = read._jdf.queryExecution().executedPlan().toString()
-    bucket = documents.hash_bucket(F.lit("file3"), documents.FILE_BUCKETS)
-    number = spark.range(1).select(bucket).first()[0]
-    assert f"= {number})" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+def test_only_folders_of_a_batchs_own_files_are_read(spark, scratch_dir):
+    """Four micro-batches of 64 export files each; the last one also brings the end of file 70."""
+    store, schema = f"{scratch_dir}/lines", "line_id long, batch string"
+    for arrival in range(4):
+        rows = [(i, f"file{i % 64 + 64 * arrival}") for i in range(1000 * arrival, 1000 * arrival + 128)]
+        rows += [(9000, "file70")] if arrival == 3 else []
+        batch = spark.createDataFrame(rows, schema).coalesce(1)
+        documents.append_to_store(batch, store, arrival)
+    read = documents.lines_of_files(spark, store, batch.schema, batch)
+    older = [i for i in range(1000, 1128) if i % 64 + 64 == 70]
+    assert sorted(r.line_id for r in read.collect()) == sorted([i for i, _ in rows] + older)
+    folders = {tuple(path.split("/")[-3:-1]) for path in read.inputFiles()}
+    number = spark.range(1).select(documents.hash_bucket(F.lit("file70"), documents.FILE_BUCKETS)).first()[0]
+    assert {f for f in folders if f[0] != "micro_batch=3"} == {("micro_batch=1", f"bucket={number}")}
+    documents.append_to_store(batch, store, 3)  # a replay
+    replayed = documents.lines_of_files(spark, store, batch.schema, batch)
+    assert {r.line_id for r in replayed.collect()} == {r.line_id for r in read.collect()}
+    unknown = spark.createDataFrame([("elsewhere",)], "batch string")
+    assert documents.lines_of_files(spark, store, batch.schema, unknown).isEmpty()
 
 
 def test_nested_table_keeps_outer_cells_links_and_order():
