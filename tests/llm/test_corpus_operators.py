@@ -299,3 +299,11 @@ def test_many_entities_of_a_short_form_get_distinct_surrogates(spark):
     rows = surrogates.assign_surrogates(entities, "k").collect()
     assert len({r.surrogate for r in rows}) == len(rows) == 2676
     assert not {r.surrogate for r in rows} & {r.entity for r in rows}
+
+
+def test_joined_addresses_are_all_replaced(spark):
+    # Made up for the test: addresses without a gap, and long runs without any.
+    text = "ann@site.org-bob@site.org,eve@site.org " + "x" * 200_000 + " " + "a." * 100_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = surrogates.replace_personal_data(docs, "k").first()
+    assert row.n_replaced == 3 and "site" not in row.text and row.text[-400_000:] == text[-400_000:]
