@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from otzyv.functions.text import space_tokens
 from otzyv.operators import tokens
 
 
@@ -74,3 +75,9 @@ def test_lemmatize_documents_keeps_punctuation(spark):
     docs = spark.createDataFrame([(0, "цены стали ниже!")], "line_id long, text string")
     got = _tokens(tokens.lemmatize_documents(docs, _lexicon(spark)), "lemmas")
     assert got[0] == ["цена", "стать", "ниже", "!"]
+
+
+def test_space_tokens_keep_the_letters_of_an_alphabet_and_split_at_spaces_only(spark):
+    texts = spark.createDataFrame([("Дом\tКОД!  к-от\u00a0ёж ",), ("",), (None,)], "text string")
+    got = [r[0] for r in texts.select(space_tokens("text", "кодтм-")).collect()]
+    assert got == [["домкод", "", "к-от", ""], [""], [""]]
