@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from otzyv.plans.storage import materialize
+from otzyv.plans.storage import store
 
 # Words on each side that count as context.
 REACH = 5
@@ -76,7 +76,7 @@ def lemmatize_in_context(
         F.col("_pos").isNotNull(),
         F.struct("_pos", "form", F.coalesce("lemmas", F.array("form")).alias("lemmas"), F.coalesce("useful", F.lit(False)).alias("useful")),
     )
-    tagged = materialize(
+    tagged = store(
         exploded.repartition("_id").join(lookup, "form", "left").groupBy("_id").agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
     )
     seen = (
@@ -92,7 +92,7 @@ def lemmatize_in_context(
         )
         .select("_id", "_seen.*")
     )
-    sightings = materialize(
+    sightings = store(
         seen.where(F.size("lemmas") == 1)
         .select(F.col("lemmas")[0].alias("lemma"), F.explode("around").alias("word"))
         .groupBy("lemma", "word")
@@ -119,7 +119,7 @@ def _best_lemmas(asked: DataFrame, sightings: DataFrame, added: float) -> DataFr
     forms = asked.select("form", "lemmas").distinct().select("form", F.posexplode("lemmas").alias("place", "lemma"))
     of_form = Window.partitionBy("form")
     known = F.coalesce("near", F.lit(0)) + 1
-    described = materialize(
+    described = store(
         forms.join(near, "lemma", "left").select("form", "place", "lemma", (known / F.sum(known).over(of_form)).alias("share"))
     )
     # Every word seen near one lemma of a form also speaks against the others.

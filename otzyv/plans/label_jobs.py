@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from otzyv.operators import evaluation, labels, tokens
 from otzyv.plans import inputs
-from otzyv.plans.storage import materialize, run_folder, write_table
+from otzyv.plans.storage import run_folder, store, write_table
 from otzyv.sources import ingest
 from otzyv.sources.tables import read_table
 
@@ -52,11 +52,11 @@ def aspect_words(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.documents(spark, data_dir), inputs.labels(spark, data_dir), ["text"]
     )
     prepared = tokens.prepare_tokens(aligned.select("line_id", "labels", "text"), inputs.lexicon(spark, data_dir))
-    return labels.aspect_words(labels.aspect_examples(materialize(prepared), carry=["tokens"]))
+    return labels.aspect_words(labels.aspect_examples(store(prepared), carry=["tokens"]))
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(evaluation.confusion_by_threshold(inputs.scored_examples(spark, data_dir)))
+    return store(evaluation.confusion_by_threshold(inputs.scored_examples(spark, data_dir)))
 
 
 def confusion_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

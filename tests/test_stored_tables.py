@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from otzyv.operators import frequency, html_tables, labels, spelling
 from otzyv.operators.joins import replace_tokens
 from otzyv.operators.ordinal import with_ordinal
 from otzyv.operators.tokens import alphabet_tokens
-from otzyv.plans import dictionary_jobs, model_jobs
+from otzyv.plans import dictionary_jobs, model_jobs, storage
 from otzyv.streaming import dictionaries, documents, tables
 
 
@@ -109,6 +111,15 @@ def test_spelling_correction_by_hand(spark):
     assert fixed.first().tokens == ["кот", "код", "ссссс"]
 
 
+def test_only_the_newest_form_of_a_table_stays_stored(spark):
+    newest = storage.NewestTable(spark, "counts")
+    table = newest.write(spark.range(5).toDF("n"))
+    for _ in range(3):
+        table = newest.write(table.groupBy((F.col("n") + 1).alias("n")).count().select("n"))
+    assert sorted(r.n for r in table.collect()) == [3, 4, 5, 6, 7]
+    assert [path.name for path in Path(newest.folder.removeprefix("file:")).glob("[!.]*")] == ["3"]
+
+
 def test_ordinals_are_gap_free_across_blocks(spark):
     rows = [("a", n * 3, n) for n in range(50)] + [("b", 7, 0), ("b", 900, 1)]
     table = spark.createDataFrame(rows, "g string, at int, expected long").repartition(4)
