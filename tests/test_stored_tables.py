@@ -111,6 +111,17 @@ def test_spelling_correction_by_hand(spark):
     assert fixed.first().tokens == ["кот", "код", "ссссс"]
 
 
+def test_tokens_are_replaced_without_moving_a_row_for_each(spark):
+    rows = [(1, "x", ["a", "b", None, "a"]), (2, "y", []), (3, None, None), (4, "z", ["c"])]
+    docs = spark.createDataFrame(rows, "line_id long, shop string, tokens array<string>")
+    mapping = spark.createDataFrame([("a", "A"), ("c", None), (None, "never")], "key string, value string")
+    for block_tokens in (1, 100):
+        replaced = replace_tokens(docs, mapping, block_tokens=block_tokens)
+        got = {r.line_id: (r.shop, r.tokens) for r in replaced.collect()}
+        assert got == {1: ("x", ["A", "b", None, "A"]), 2: ("y", []), 3: (None, []), 4: ("z", ["c"])}
+    assert "posexplode" not in replaced._jdf.queryExecution().toString()
+
+
 def test_only_the_newest_form_of_a_table_stays_stored(spark):
     newest = storage.NewestTable(spark, "counts")
     table = newest.write(spark.range(5).toDF("n"))
