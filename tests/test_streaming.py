@@ -188,10 +188,10 @@ def test_small_micro_batches_write_few_files(spark, scratch_dir):
     before = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # as inside a stream
     try:
-        count = documents.adaptive(lambda batch, _: batch.groupBy("id").count().write.parquet(f"{scratch_dir}/counts"))
+        count = documents.adaptive(lambda batch, _: batch.groupBy((F.col("id") % 50).alias("id")).count().write.parquet(f"{scratch_dir}/counts"))
         count(spark.range(100), 0)
         assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
-    assert spark.read.parquet(f"{scratch_dir}/counts").count() == 100
+    assert spark.read.parquet(f"{scratch_dir}/counts").count() == 50
     assert len(spark.read.parquet(f"{scratch_dir}/counts").inputFiles()) == 1
