@@ -19,7 +19,7 @@ from otzyv.sources.ingest import (
     ingest_dictionary_pages,
     ingest_frequency_table,
 )
-from otzyv.streaming.documents import is_review, start_foreach_batch
+from otzyv.streaming.documents import adaptive, is_review, start_foreach_batch
 from otzyv.streaming.sources import DEFAULT_FILES_PER_TRIGGER, read_stream, state_on_disk
 from otzyv.streaming.tables import merge_version, read_merged, write_snapshot
 
@@ -201,7 +201,7 @@ def start_hourly_review_counts(
 
     writer = (
         changed_hours.writeStream.outputMode("update")
-        .foreachBatch(process)
+        .foreachBatch(adaptive(process))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .queryName("hourly_review_counts")
     )

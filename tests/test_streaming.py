@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -131,6 +132,20 @@ def test_token_counts_equal_the_batch_vocabulary_with_state_on_disk(spark, scrat
     assert "RocksDB" in spark.read.text(f"{state}/checkpoint/offsets/0", wholetext=True).first()[0]
 
 
+def test_a_stream_keeps_its_state_in_few_parts_whatever_the_number_of_shuffle_partitions(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        spark.createDataFrame(_rows()[0], REVIEW_LINES).write.parquet(f"{scratch_dir}/arrivals/chunk_0")
+        dictionaries.start_hourly_review_counts(spark, f"{scratch_dir}/arrivals", f"{scratch_dir}/state").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [path for path in pathlib.Path(f"{scratch_dir}/state/checkpoint/state/0").iterdir() if path.name.isdigit()]
+    assert len(parts) == max(16, spark.sparkContext.defaultParallelism)
+    assert [row.reviews for row in dictionaries.hourly_review_counts_table(spark, f"{scratch_dir}/state").collect()] == [1, 1]
+
+
 def test_normalised_reviews_equal_the_batch_correction(spark, scratch_dir):
     words = spark.createDataFrame([("кот", 5.0), ("домик", 3.0)], "word string, freq double")
     state, lines = _two_runs(
