@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from otzyv.functions.text import space_tokens
-from otzyv.operators import tokens
+from otzyv.functions.text import char_class, space_tokens
+from otzyv.operators import spelling, tokens
 
 
 def _tokens(df, col="tokens"):
@@ -81,3 +81,15 @@ def test_space_tokens_keep_the_letters_of_an_alphabet_and_split_at_spaces_only(s
     texts = spark.createDataFrame([("Дом\tКОД!  к-от\u00a0ёж ",), ("",), (None,)], "text string")
     got = [r[0] for r in texts.select(space_tokens("text", "кодтм-")).collect()]
     assert got == [["домкод", "", "к-от", ""], [""], [""]]
+
+
+def test_neighbouring_letters_are_matched_as_ranges():
+    assert char_class("вбаё -") == r"\x{20}\x{2D}\x{430}-\x{432}\x{451}"
+
+
+def test_texts_are_cleaned_once_to_find_unknown_tokens(spark):
+    docs = spark.createDataFrame([(1, "аб ба аб"), (2, ""), (3, None)], "line_id long, text string")
+    words = spark.createDataFrame([("ба",)], "word string")
+    unknown = spelling.unknown_tokens(tokens.alphabet_tokens(docs, "аб"), words)
+    assert [tuple(r) for r in unknown.collect()] == [("аб", 2)]
+    assert unknown._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
