@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from otzyv.operators import frequency, html_tables, labels, spelling
+from otzyv.operators import features, frequency, html_tables, labels, skip_gram, spelling
 from otzyv.operators.joins import replace_tokens
 from otzyv.operators.ordinal import with_ordinal
 from otzyv.operators.tokens import alphabet_tokens
@@ -131,6 +131,23 @@ def test_only_the_newest_form_of_a_table_stays_stored(spark):
     assert [path.name for path in Path(newest.folder.removeprefix("file:")).glob("[!.]*")] == ["3"]
 
 
+def test_a_fit_leaves_only_its_vectors_stored(spark, scratch_dir):
+    docs = spark.createDataFrame([(["a", "b", "a"],), (["b", "c"],)], "tokens array<string>")
+    kept = Path(storage.run_folder(spark, "x").removeprefix("file:")).parents[1]
+    before = set(kept.rglob("*.parquet"))
+    vectors = skip_gram.fit_word_vectors(docs, size=4, path=f"{scratch_dir}/vectors")
+    assert sorted(r.word for r in vectors.collect()) == ["a", "b", "c"]
+    assert {path for path in kept.rglob("*.parquet") if path not in before and scratch_dir not in str(path)} == set()
+    assert list(Path(scratch_dir).glob("vectors/*.parquet"))
+
+
+def test_documents_keep_their_labels_when_vectors_are_averaged(spark):
+    docs = spark.createDataFrame([(1, [0, 1], ["a", "b"]), (2, None, []), (None, [1], None)], "line_id long, labels array<int>, tokens array<string>")
+    vectors = spark.createDataFrame([("a", [2.0]), ("b", [4.0])], "word string, vector array<float>")
+    got = features.mean_token_vectors(docs, vectors, 1, carry=["labels"]).select("line_id", "labels", "features")
+    assert {r.line_id: (r.labels, r.features) for r in got.collect()} == {1: ([0, 1], [3.0]), 2: (None, [0.0]), None: ([1], [0.0])}
+
+
 def test_ordinals_are_gap_free_across_blocks(spark):
     rows = [("a", n * 3, n) for n in range(50)] + [("b", 7, 0), ("b", 900, 1)]
     table = spark.createDataFrame(rows, "g string, at int, expected long").repartition(4)
